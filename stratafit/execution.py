@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -68,6 +70,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def shared(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Broadcast a model-sized value for the length of a ``with`` block, with its classes' code."""
+    broadcast = spark.sparkContext.broadcast(_WithCode(value))
+    try:
+        yield broadcast
+    finally:
+        broadcast.destroy()
+
+
+@dataclass(frozen=True)
+class _WithCode:
+    """Unpickles as ``value``. Broadcasts use plain pickle, which would only name the classes."""
+
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions for a shuffle whose work, unlike its size, is too large for Spark to coalesce."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

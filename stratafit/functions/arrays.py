@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+TILE_ROWS = 384
+
 # The constants of the SplitMix64 mixer (Steele, Lea and Flood, 2014).
 _INCREMENT = 0x9E3779B97F4A7C15
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -36,6 +38,19 @@ def slices(length: int, size: int) -> Iterator[slice]:
     return (slice(start, min(start + size, length)) for start in range(0, length, size))
 
 
+def in_tiles(compute: Callable[[np.ndarray], np.ndarray], features: np.ndarray) -> np.ndarray:
+    """Apply ``compute`` to the columns of ``features``, padded to tiles of one size.
+
+    Matrix products then treat every column alike, so equal features give equal results to the
+    last bit, wherever they lie.
+    """
+    n_rows = features.shape[1]
+    padded = np.zeros((len(features), n_rows + -n_rows % TILE_ROWS))
+    padded[:, :n_rows] = features
+    tiles = [compute(padded[:, tile]) for tile in slices(padded.shape[1], TILE_ROWS)]
+    return np.concatenate(tiles, axis=-1)[..., :n_rows]
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
         return 1 / (1 + np.exp(-logits))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +41,11 @@ def encode_label(column: Column | str, codes: Mapping[str, int]) -> Column:
     return F.try_element_at(lookup, as_column(column))
 
 
+def decode_label(code: Column | str, names: Sequence[str]) -> Column:
+    """The name at a position counted from 0, and null for null."""
+    return F.get(F.split(F.lit("\n".join(names)), "\n"), as_column(code).cast("int"))
+
+
 def predicted_class(score: Column | str, threshold: float = DECISION_THRESHOLD) -> Column:
     """Class 1 strictly above the threshold, so a tied vote gives class 0."""
     return (as_column(score) > threshold).cast("int")

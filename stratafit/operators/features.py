@@ -96,6 +96,11 @@ def assemble(rows: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
     return rows.select(*kept, as_vector(columns).alias("features"))
 
 
+def raw_vectors(articles: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns and the vector of :func:`raw_features`, as stored models read it."""
+    return assemble(raw_features(articles, *kept))
+
+
 @dataclass(frozen=True)
 class PreparedArticles:
     """``rows`` holds task, text_id, target, split and one column per feature."""

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from stratafit.functions.columns import DECISION_THRESHOLD, double_array, predicted_class
 from stratafit.operators.ranking import ValueRanges, running_totals, sum_before
 
+# The log-loss counts no probability as lower than this.
+LEAST_PROBABILITY = 1e-15
+
 # Each cell of a confusion matrix, with its true and its predicted class.
 CONFUSION_CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
@@ -31,10 +34,15 @@ def score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def auc_from_counts(counts: DataFrame, by: Sequence[str], ranges: ValueRanges) -> DataFrame:
-    """``n_pos``, ``n_neg`` and ``auc`` per group, from class counts per distinct score."""
+def auc_from_counts(
+    counts: DataFrame, by: Sequence[str], ranges: ValueRanges, amounts: Sequence[str] = ()
+) -> DataFrame:
+    """``n_pos``, ``n_neg`` and ``auc`` per group, from class counts per distinct score.
+
+    Further columns named in ``amounts`` are summed along the way.
+    """
     pos, neg = F.col("pos").cast("double"), F.col("neg")
-    sums = [F.sum(name).alias(name) for name in ("pos", "neg", "wins")]
+    sums = [F.sum(name).alias(name) for name in ("pos", "neg", "wins", *amounts)]
     keys = [*by, "range"] if ranges.bounds else list(by)
     totals = (
         counts.withColumn("range", ranges.number("score"))
@@ -50,6 +58,7 @@ def auc_from_counts(counts: DataFrame, by: Sequence[str], ranges: ValueRanges) -
         F.col("pos").alias("n_pos"),
         neg.alias("n_neg"),
         F.try_divide(F.col("wins"), pos * neg).alias("auc"),
+        *amounts,
     )
 
 
@@ -110,9 +119,9 @@ def accuracy_and_brier(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def mean_log_loss(least_probability: float = 1e-15) -> Column:
+def mean_log_loss() -> Column:
     of_true_class = F.when(F.col("label") == 1, F.col("score")).otherwise(1 - F.col("score"))
-    return F.avg(-F.log(F.greatest(of_true_class, F.lit(least_probability))))
+    return F.avg(-F.log(F.greatest(of_true_class, F.lit(LEAST_PROBABILITY))))
 
 
 def classification_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:

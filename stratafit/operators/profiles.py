@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.execution import materialize
-from stratafit.functions.columns import is_finite
+from stratafit.functions.columns import decode_label, is_finite
 from stratafit.functions.vectors import as_vector
 from stratafit.operators.ranking import ValueRanges, running_totals
 
@@ -72,7 +72,7 @@ def _finite_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _named(profile: DataFrame, features: Sequence[str]) -> DataFrame:
-    feature = F.lit(list(features))[F.col("position")]
+    feature = decode_label("position", features)
     return profile.select(feature.alias("feature"), *profile.columns[1:])
 
 

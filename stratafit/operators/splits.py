@@ -98,6 +98,15 @@ def holdout_rows(rows: DataFrame) -> DataFrame:
     return rows.where("split = 'holdout'")
 
 
+def holdout_split(rows: DataFrame) -> Resampling:
+    """The one split per task that fits all ``train`` rows and tests the ``holdout`` rows."""
+    sizes = rows.groupBy("task").agg(
+        F.expr("count_if(split = 'train')"), F.expr("count_if(split = 'holdout')")
+    )
+    splits = [Split(task, 0, {}, n_fit, n_test) for task, n_fit, n_test in sorted(sizes.collect())]
+    return Resampling(rows.select("*", _roles([f"if(split = 'train', {FIT}, {TEST})"])), splits)
+
+
 def stratified_folds(
     rows: DataFrame, n_folds: int = 5, seed: int = DEFAULT_SEED, order: str = "fold"
 ) -> Resampling:
