@@ -117,7 +117,7 @@ def _adder(measure: Callable, emit: Callable[[Sums], pa.RecordBatch]) -> Callabl
 
 
 def _collected(partial: DataFrame) -> Sums:
-    return _added(pickle.loads(pickled) for (pickled,) in partial.collect())
+    return _added(_loaded(partial.toArrow().to_batches()))
 
 
 def _added(parts: Iterable[Sums]) -> Sums:

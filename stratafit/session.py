@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative fits checkpoint often; let Spark drop the checkpoints they have left behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Over TCP, every Python task waits some 40 ms for an acknowledgement.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Recording a Python call site for every column slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every id they have seen, which needs state on disk.

@@ -23,7 +23,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    assert_same_rows(result.toArrow(), run_sql(sql, data_dir))
+    expected = run_sql(sql, data_dir)
+    assert expected.num_rows, "an empty result would prove nothing"
+    assert_same_rows(result.toArrow(), expected)
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
