@@ -90,6 +90,10 @@ class _WithCode:
         return pickle.loads, (cloudpickle.dumps(self.value),)
 
 
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions for a shuffle whose work, unlike its size, is too large for Spark to coalesce."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -97,8 +101,8 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan. A scan with enough splits is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    n_cores = cores(scan.sparkSession)
+    return scan.repartition(n_cores) if scan.rdd.getNumPartitions() < n_cores else scan
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -18,8 +18,8 @@ def as_column(column: Column | str) -> Column:
 
 
 def double_array(values: Iterable[float]) -> Column:
-    """A constant array, handed to the JVM in one call instead of one per value."""
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+    """A constant array, handed over as one text instead of one expression per value."""
+    return F.split(F.lit(",".join(repr(float(x)) for x in values)), ",").cast("array<double>")
 
 
 def is_finite(column: Column | str) -> Column:

@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.execution import local_table, materialize
+from stratafit.functions.columns import DECISION_THRESHOLD
 from stratafit.learners.trials import Fits, Model, Setting, Trial, predict
 from stratafit.operators.metrics import CONFUSION_CELLS, accuracy, auc_from_counts, score_counts
-from stratafit.operators.ranking import ROWS_PER_RANGE, ValueRanges
+from stratafit.operators.ranking import ValueRanges
 from stratafit.operators.splits import Resampling
 from stratafit.sources.schemas import to_ddl
 
+ROWS_PER_TASK = 250_000
+
 _SIDE = ["trial", "tested"]
 
 
@@ -69,21 +72,24 @@ def describe(
     return local_table(spark, records, to_ddl(columns | dict.fromkeys(details, "double")))
 
 
-def judge(fits: Fits, labels: Mapping[str, str], rows_per_task: int = ROWS_PER_RANGE) -> DataFrame:
-    """Describe each trial, with AUC and Brier score on both sides and the test confusion counts."""
+def judge(fits: Fits, labels: Mapping[str, str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Describe each trial, with its AUC on both sides and its test confusion counts.
+
+    Scores that are probabilities get a Brier score per side too.
+    """
     described = describe(fits.scores.sparkSession, fits.trials, labels, fits.details)
     return judge_counts(described, *_ranged_counts(fits, rows_per_task), fits.threshold)
 
 
 def held_out_aucs(fits: Fits) -> list[float | None]:
     """Each trial's test AUC."""
-    counts, ranges = _ranged_counts(fits, ROWS_PER_RANGE)
+    counts, ranges = _ranged_counts(fits, ROWS_PER_TASK)
     aucs = auc_from_counts(counts.where("tested"), _SIDE, ranges).select("trial", "auc")
     return list(map(dict(aucs.collect()).get, range(len(fits.trials))))
 
 
 def judge_counts(
-    described: DataFrame, counts: DataFrame, ranges: ValueRanges, threshold: float = 0.5
+    described: DataFrame, counts: DataFrame, ranges: ValueRanges, threshold: float
 ) -> DataFrame:
     """As :func:`judge`, from the rows of each class per trial, side and distinct score."""
     flagged = f"int(score > {threshold})"
@@ -95,7 +101,9 @@ def judge_counts(
         "squared_error": "pos * pow(1 - score, 2) + neg * pow(score, 2)",
     }
     weighed = counts.selectExpr("*", *(f"{term} AS {name}" for name, term in amounts.items()))
-    measures = {"auc": "auc", "brier": "squared_error / (n_pos + n_neg)"}
+    measures = {"auc": "auc"}
+    if threshold == DECISION_THRESHOLD:
+        measures["brier"] = "squared_error / (n_pos + n_neg)"
     measured = (
         auc_from_counts(weighed, _SIDE, ranges, list(amounts))
         .groupBy("trial")
@@ -165,4 +173,4 @@ def _ranged_counts(fits: Fits, rows_per_task: int) -> tuple[DataFrame, ValueRang
     if all(max(t.split.n_fit, t.split.n_test) <= rows_per_task for t in fits.trials):
         return score_counts(fits.scores.repartition(*_SIDE), _SIDE), ValueRanges()
     counts = materialize(score_counts(fits.scores, _SIDE))
-    return counts, ValueRanges.of(counts, "score")
+    return counts, ValueRanges.of(counts, "score", rows_per_task)

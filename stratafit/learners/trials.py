@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from stratafit.execution import spread
 from stratafit.functions.arrays import in_tiles, slices, split_by, to_matrix
+from stratafit.functions.columns import DECISION_THRESHOLD
 from stratafit.operators.blocks import Blocks, Sums, partitions_for
 from stratafit.operators.splits import FIT, TEST, UNUSED, VALIDATE, Resampling, Split
 from stratafit.sources.schemas import to_ddl
@@ -52,7 +53,7 @@ class Fits:
     trials: Sequence[Trial]
     scores: DataFrame
     details: Mapping[str, Sequence[float]] = field(default_factory=dict)
-    threshold: float = 0.5
+    threshold: float = DECISION_THRESHOLD
 
 
 Learner = Callable[[Resampling, Sequence[Trial]], Fits]
@@ -96,11 +97,10 @@ def fit_rows(resampling: Resampling) -> DataFrame:
 
 
 def example_blocks(resampling: Resampling, state_bytes: int = 0) -> Blocks[Examples]:
-    """The rows in blocks that are the same on every run, with room for ``state_bytes`` per row."""
+    """The rows in blocks, with room for ``state_bytes`` of a learner's own per row."""
     rows, row_bytes = resampling.rows, EXAMPLE_BYTES + state_bytes
     width = partitions_for(rows.sparkSession, resampling.n_rows, row_bytes, LEAST_ROWS_PER_CORE)
-    ordered = rows.repartition(width, "text_id").sortWithinPartitions("task", "text_id")
-    return Blocks(ordered, width, Examples.from_batch)
+    return Blocks(rows, Examples.from_batch, width, ["task", "text_id"])
 
 
 @dataclass(frozen=True)

@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
-from stratafit.execution import checkpoint
+from stratafit.execution import checkpoint, cores
 
 Block = TypeVar("Block")
 Sums = Mapping[Hashable, np.ndarray]
 
 # No task adds up more partial sums than this; beyond it they are merged in a tree.
 FAN_IN = 32
-MAX_PARTITION_BYTES = 128 << 20
+MAX_PARTITION_BYTES = 1 << 30
 
 _PICKLED = StructType().add("pickled", BinaryType())
 _SCATTERED = pa.schema({"pickled": pa.binary(), "key": pa.int64()})
@@ -33,7 +33,7 @@ _SCATTERED = pa.schema({"pickled": pa.binary(), "key": pa.int64()})
 
 def partitions_for(spark: SparkSession, n_rows: int, row_bytes: int, least_rows: int) -> int:
     """Enough partitions to bound their size, and one per core if each gets ``least_rows``."""
-    worth_a_core = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / least_rows))
+    worth_a_core = min(cores(spark), math.ceil(n_rows / least_rows))
     return max(2, worth_a_core, math.ceil(n_rows * row_bytes / MAX_PARTITION_BYTES))
 
 
@@ -43,7 +43,7 @@ def map_in_tasks(spark: SparkSession, work: Callable, items: Sequence) -> list:
     def worked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _dumped({i: work(items[i]) for batch in batches for i in batch["id"].to_pylist()})
 
-    width = min(spark.sparkContext.defaultParallelism, FAN_IN)
+    width = min(cores(spark), FAN_IN)
     results = _collected(spark.range(0, len(items), 1, width).mapInArrow(worked, _PICKLED))
     return [results[position] for position in range(len(items))]
 
@@ -52,14 +52,24 @@ class Blocks(Generic[Block]):
     """Cached blocks of rows. Use as a context manager, which releases the cache."""
 
     def __init__(
-        self, rows: DataFrame, n_partitions: int, pack: Callable[[pa.RecordBatch], Iterable[Block]]
+        self,
+        rows: DataFrame,
+        pack: Callable[[pa.RecordBatch], Iterable[Block]],
+        n_partitions: int,
+        key: Sequence[str],
     ) -> None:
-        """Pack ``rows``, which the caller has spread over ``n_partitions``."""
+        """Deal ``rows`` out by ``key``, so that their blocks do not depend on how they were stored.
+
+        A large table, with more partitions than ``n_partitions`` and cores, is packed where it lies.
+        """
 
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_dumped(block) for batch in batches for block in pack(batch))
 
-        self._n_partitions = n_partitions
+        self._n_partitions = rows.rdd.getNumPartitions()
+        if self._n_partitions <= max(n_partitions, cores(rows.sparkSession)):
+            rows = rows.repartition(n_partitions, *key).sortWithinPartitions(*key)
+            self._n_partitions = n_partitions
         self._frame = rows.mapInArrow(packed, _PICKLED).persist()
 
     def __enter__(self) -> Blocks[Block]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,26 @@ from stratafit.execution import local_table
 
 ROWS_PER_LANE = 500_000
 MAX_HOT_KEYS = 4096
+MAX_BROADCAST_ROWS = 500_000
+
+
+class Join(Protocol):
+    def __call__(
+        self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """Join ``rows`` to a ``lookup`` with few rows per key. ``on[0]`` may have hot values."""
+
+
+def broadcast_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """The :class:`Join` for a lookup that was counted and is within ``MAX_BROADCAST_ROWS``."""
+    return rows.join(F.broadcast(lookup), list(on), how)
 
 
 @dataclass(frozen=True)
 class SaltedJoin:
-    """Deals the rows of hot keys out to several lanes, and copies their partners into each.
+    """A :class:`Join` that deals hot keys out to lanes, and copies their partners into each.
 
     ``hot_keys`` lists at most ``MAX_HOT_KEYS`` keys, so it is safe to broadcast, and any key left
     off it holds less than that fraction of the table. It is None where no key is hot.
@@ -39,7 +55,6 @@ class SaltedJoin:
     def __call__(
         self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        """Join ``rows`` to a ``lookup`` with few rows per key. ``on[0]`` is the hot key."""
         if self.hot_keys is None:
             return rows.join(lookup, list(on), how)
         dealt = self._with_lanes(rows, on[0]).select(

@@ -10,14 +10,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratafit.functions.columns import double_array
 
-ROWS_PER_RANGE = 250_000
-MIN_RANGES = 16
-MAX_RANGES = 8192
+ROWS_PER_RANGE = 50_000
+MAX_RANGES = 1 << 16
+SAMPLED_PER_RANGE = 64
 
 
 @dataclass(frozen=True)
@@ -27,16 +28,19 @@ class ValueRanges:
     bounds: tuple[float, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str) -> ValueRanges:
-        """Ranges that share out the finite values of a column, from one sketching scan."""
-        shares = double_array([i / MAX_RANGES for i in range(1, MAX_RANGES)])
-        sketch = F.percentile_approx(column, shares, 2 * MAX_RANGES)
-        n_rows, quantiles = rows.agg(F.count("*"), sketch).first()
-        if not quantiles:
+    def of(cls, rows: DataFrame, column: str, rows_per_range: int = ROWS_PER_RANGE) -> ValueRanges:
+        """Ranges that share out the finite values of a column.
+
+        As in a range partitioning, the bounds come from a sample of limited size. They decide
+        only which task handles a row, never a result.
+        """
+        n_rows = rows.count()
+        if n_rows <= rows_per_range:
             return cls()
-        wanted = min(max(n_rows / ROWS_PER_RANGE, MIN_RANGES), MAX_RANGES)
-        stride = MAX_RANGES >> math.ceil(math.log2(wanted))
-        return cls(tuple(quantiles[stride - 1 :: stride]))
+        n_ranges = min(1 << math.ceil(math.log2(n_rows / rows_per_range)), MAX_RANGES)
+        share = min(n_ranges * SAMPLED_PER_RANGE / n_rows, 1.0)
+        sample = np.sort(rows.select(column).sample(share, seed=0).toArrow()[column])
+        return cls(tuple(sample[np.arange(1, n_ranges) * len(sample) // n_ranges]))
 
     def number(self, column: str) -> Column:
         """The number of the range that holds each value, by binary search."""
@@ -62,17 +66,20 @@ def running_totals(
 
     Rows ascend by ``order`` within each group of ``by``; ``ranges`` cuts the first order column.
     """
+    group = Window.partitionBy(*by)
+
+    def totals_by(order: Sequence[str]) -> list[Column]:
+        before = [sum_before(name, by, order).alias(f"{name}_before") for name in amounts]
+        return before + [F.sum(name).over(group).alias(f"{name}_total") for name in amounts]
+
+    if not ranges.bounds:
+        return rows.select("*", *totals_by(order))
     keys = [*by, "_range"]
     ranged = rows.withColumn("_range", ranges.number(order[0]))
-    group = Window.partitionBy(*by)
     offsets = (
         ranged.groupBy(*keys)
         .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            *(F.col(key).alias(f"_of_{key}") for key in keys),
-            *(sum_before(name, by, ["_range"]).alias(f"{name}_before") for name in amounts),
-            *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
-        )
+        .select(*(F.col(key).alias(f"_of_{key}") for key in keys), *totals_by(["_range"]))
     )
     same_range = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
     return (
