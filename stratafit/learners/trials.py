@@ -19,6 +19,8 @@ from stratafit.execution import spread
 from stratafit.functions.arrays import in_tiles, slices, split_by, to_matrix
 from stratafit.functions.columns import DECISION_THRESHOLD
 from stratafit.operators.blocks import Blocks, Sums, partitions_for
+from stratafit.operators.draws import draw_key
+from stratafit.operators.ranking import top_per_group
 from stratafit.operators.splits import FIT, TEST, UNUSED, VALIDATE, Resampling, Split
 from stratafit.sources.schemas import to_ddl
 
@@ -27,6 +29,7 @@ Setting = TypeVar("Setting")
 BLOCK_ROWS = 4096
 LEAST_ROWS_PER_CORE = 400
 EXAMPLE_BYTES = 512
+THRESHOLD_ROWS = 1000
 
 SCORES_SCHEMA = "trial int, tested boolean, text_id bigint, label int, score double"
 
@@ -73,17 +76,15 @@ class Examples:
     roles: np.ndarray
     state: np.ndarray | None = None
 
+    @classmethod
+    def of(cls, task: str, rows: pa.RecordBatch | pa.Table) -> Examples:
+        matrices = (np.ascontiguousarray(to_matrix(rows[name]).T) for name in ("features", "roles"))
+        return cls(task, np.asarray(rows["text_id"]), np.asarray(rows["target"], np.int8), *matrices)
+
     @classmethod
     def from_batch(cls, batch: pa.RecordBatch) -> Iterator[Examples]:
         for task, rows in split_by(batch, "task"):
-            for part in (rows[span] for span in slices(len(rows), BLOCK_ROWS)):
-                yield cls(
-                    task,
-                    np.asarray(part["text_id"]),
-                    np.asarray(part["target"]).astype(np.int8),
-                    np.ascontiguousarray(to_matrix(part["features"]).T),
-                    np.ascontiguousarray(to_matrix(part["roles"]).T),
-                )
+            yield from (cls.of(task, rows[part]) for part in slices(len(rows), BLOCK_ROWS))
 
     def fitted(self, splits: np.ndarray | int, validates: np.ndarray | bool = False) -> np.ndarray:
         """Per split, which rows are fitted. Validating rows are, unless the model validates."""
@@ -91,9 +92,23 @@ class Examples:
         return (roles == FIT) | ((roles == VALIDATE) & ~np.asarray(validates)[..., None])
 
 
-def fit_rows(resampling: Resampling) -> DataFrame:
-    """The rows that at least one split fits."""
-    return resampling.rows.where(f"arrays_overlap(roles, array({FIT}Y, {VALIDATE}Y))")
+def first_fit_rows(resampling: Resampling, n_rows: int) -> dict[str, Examples]:
+    """Per task, the first ``n_rows`` in a draw order among the rows that some split fits."""
+    fitted = resampling.rows.where(f"arrays_overlap(roles, array({FIT}Y, {VALIDATE}Y))")
+    first = top_per_group(fitted, ["task"], [draw_key("landmark")], n_rows, "place").toArrow()
+    return {task: Examples.of(task, rows) for task, rows in split_by(first.sort_by("place"), "task")}
+
+
+def candidate_thresholds(resampling: Resampling, n_intervals: int) -> dict[str, np.ndarray]:
+    """Per task and feature, the lower ends of intervals that hold equal shares of the fit rows.
+
+    They are read off a fixed draw of rows, since a sketch would vary with the order of its merges.
+    """
+    shares = np.arange(n_intervals) / n_intervals
+    return {
+        task: np.quantile(rows.features, shares, axis=1).T
+        for task, rows in first_fit_rows(resampling, THRESHOLD_ROWS).items()
+    }
 
 
 def example_blocks(resampling: Resampling, state_bytes: int = 0) -> Blocks[Examples]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -82,20 +83,10 @@ def fit_quantile_scaler(
     train: DataFrame, columns: Sequence[str], n_intervals: int = 500
 ) -> QuantileScaler:
     """Positions are off by at most 1.5 / ``n_intervals``; the extremes are exact."""
-    vectors = train.select("task", as_vector(columns).alias("features"))
-    return QuantileScaler(columns, feature_quantiles(vectors, n_intervals))
-
-
-def feature_quantiles(vectors: DataFrame, n_intervals: int) -> dict[str, np.ndarray]:
-    """Per task, the sketched quantiles of each entry of ``features``, from least to greatest."""
     shares = double_array(np.arange(1, n_intervals) / n_intervals)
     inner = F.percentile_approx("value", shares, 2 * n_intervals)
-    sketched = (
-        vectors.select("task", F.posexplode("features").alias("position", "value"))
-        .groupBy("task", "position")
-        .agg(F.concat(F.array(F.min("value")), inner, F.array(F.max("value"))))
-    )
-    return {task: np.array(found)[:, 0] for task, found in _collect_by_task(sketched).items()}
+    knots = F.concat(F.array(F.min("value")), inner, F.array(F.max("value")))
+    return QuantileScaler(columns, _measured(train, columns, knots))
 
 
 def _position_among(knots: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -109,19 +100,20 @@ def _position_among(knots: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _fit_linear(train: DataFrame, columns: Sequence[str], center: str, scale: str) -> LinearScaler:
-    measured = (
-        train.select("task", F.posexplode(as_vector(columns)).alias("position", "value"))
-        .groupBy("task", "position")
-        .agg(F.expr(center), F.expr(f"nvl(nullif({scale}, 0), 1)"))
-    )
-    records = [(task, *zip(*pairs)) for task, pairs in _collect_by_task(measured).items()]
+    measured = _measured(train, columns, F.expr(f"array({center}, nvl(nullif({scale}, 0), 1))"))
+    records = [(task, *pairs.T) for task, pairs in measured.items()]
     ddl = "task string, centers array<double>, scales array<double>"
     return LinearScaler(columns, local_table(train.sparkSession, records, ddl))
 
 
-def _collect_by_task(measured: DataFrame) -> dict[str, list]:
-    """The measures of rows (task, position, measures...), per task and in position order."""
-    by_task = {}
-    for task, _, *measures in sorted(collect_bounded(measured, MAX_SCALED_COLUMNS, "features")):
-        by_task.setdefault(task, []).append(measures)
-    return by_task
+def _measured(train: DataFrame, columns: Sequence[str], measures: Column) -> dict[str, np.ndarray]:
+    """Per task, a matrix with one row per column: an array of aggregates of its ``value``."""
+    measured = (
+        train.select("task", F.posexplode(as_vector(columns)).alias("position", "value"))
+        .groupBy("task", "position")
+        .agg(measures)
+    )
+    by_task = defaultdict(list)
+    for task, _, values in sorted(collect_bounded(measured, MAX_SCALED_COLUMNS, "features")):
+        by_task[task].append(values)
+    return {task: np.array(values) for task, values in by_task.items()}
