@@ -121,12 +121,12 @@ def reached_leaves(rows: DataFrame, trees: Mapping[int, StoredTree], kept: str)
 
 
 def tested_nodes(rows: DataFrame, trees: Mapping[int, StoredTree]) -> DataFrame:
-    """The trees' priced nodes, with the ``target`` of ``rows`` as their test counts."""
+    """The trees' nodes with their collapse alphas, and the ``target`` of ``rows`` as test counts."""
     reached = reached_leaves(rows, trees, "target").groupBy("leaf_id", "target").count()
     counts = {(leaf, target): n for leaf, target, n in reached.collect()}
     tables = []
     for tree_id, stored in trees.items():
         at_leaves = [[counts.get((node, label), 0) for label in (0, 1)] for node in stored.node_ids]
-        tested, prices = stored.tree.rolled_up(np.array(at_leaves)), stored.tree.collapse_prices()
-        tables.append(node_table(stored.tree, tree_id, 0, stored.node_ids, tested, prices))
+        tested, alphas = stored.tree.rolled_up(np.array(at_leaves)), stored.tree.collapse_alphas()
+        tables.append(node_table(stored.tree, tree_id, 0, stored.node_ids, tested, alphas))
     return rows.sparkSession.createDataFrame(tables and pa.concat_tables(tables), NODES_SCHEMA)

@@ -48,7 +48,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each train row's side in five splits at each of nine test sizes, for learning curves."""
-    repeats = splits.repeated_splits(train_rows(stratified_holdout(spark, data_dir)))
+    repeats = splits.repeated_splits(spread(train_rows(stratified_holdout(spark, data_dir))))
     return repeats.assignments("repeat_no", "test_percent").select(
         "task", "repeat_no", "test_percent", "text_id", "target", "side"
     )
@@ -116,8 +116,9 @@ def class_profile_report(
     Writes the ``profile``.
     """
     output_dir = output_dir or fresh_folder(spark, "class_profile_report")
-    train = features.with_rates(train_rows(_held_out(spark, data_dir, [SUBJECTIVITY])), COUNTS)
-    return write_table(profiles.class_profile(train, PROFILED_FEATURES), f"{output_dir}/profile")
+    train = spread(train_rows(_held_out(spark, data_dir, [SUBJECTIVITY])))
+    rates = features.with_rates(train, COUNTS)
+    return write_table(profiles.class_profile(rates, PROFILED_FEATURES), f"{output_dir}/profile")
 
 
 def class_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,7 @@ def prepared_rows(spark: SparkSession, data_dir: str, tasks: Sequence[str] = TAS
 
 def load_examples(spark: SparkSession, data_dir: str, tasks: Sequence[str] = TASKS) -> DataFrame:
     """Prepared rows with one ``features`` vector each, stored for the many scans of a fit."""
-    return materialize(features.assemble(prepared_rows(spark, data_dir, tasks)))
+    return materialize(spread(features.assemble(prepared_rows(spark, data_dir, tasks))))
 
 
 def _held_out(spark: SparkSession, data_dir: str, tasks: Sequence[str] = TASKS) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratafit.execution import concurrently, fresh_folder, materialize
+from stratafit.execution import concurrently, fresh_folder, materialize, spread
 from stratafit.learners.boosting import learn_boosted
 from stratafit.learners.knn import learn_neighbors
 from stratafit.learners.mlp import learn_networks
@@ -92,7 +92,7 @@ def supervised_study(
     output_dir = output_dir or fresh_folder(spark, "supervised_study")
     prepared = prepare(read_table(spark, data_dir, "articles"))
     write_table(prepared.rejected, f"{output_dir}/rejected")
-    examples = materialize(assemble(prepared.rows))
+    examples = materialize(spread(assemble(prepared.rows)))
 
     def study(family: Family) -> DataFrame:
         folder = f"{output_dir}/{family.name}"
