@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Sequence
 
 from stratafit.catalog import JOBS
+from stratafit.execution import ScratchTable
 from stratafit.session import build_session
 from stratafit.sources.tables import write_table
 from stratafit.streaming.files import Pace
@@ -20,7 +21,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
-        command.add_argument("output_dir", help="the folder for `result` and the job's other tables")
+        command.add_argument("output_dir", help="the folder for `result` and any other tables")
         command.add_argument("--master", help="a Spark master, if not under spark-submit")
         if "with_sweeps" in options:
             command.add_argument("--with-sweeps", action="store_true", help="also run all sweeps")
@@ -40,8 +41,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = JOBS[arguments.job]
     options = inspect.signature(job).parameters
     given = {name: value for name, value in vars(arguments).items() if name in options}
-    result = job(build_session(arguments.master), **given)
-    write_table(result, f"{arguments.output_dir}/result").show()
+    with ScratchTable.scope():
+        result = job(build_session(arguments.master), **given)
+        write_table(result, f"{arguments.output_dir}/result").show()
 
 
 if __name__ == "__main__":

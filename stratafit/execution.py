@@ -5,13 +5,14 @@ from __future__ import annotations
 import pickle
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import TypeVar
+from typing import ClassVar, TypeVar
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,6 +22,12 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -43,15 +50,41 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/stratafit/{application}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared folder.
+class ScratchTable:
+    """Rows computed once into a Parquet table, in a new folder within the shared one.
 
-    Later scans prune its columns, and the planner knows its size.
+    That cuts their lineage in a way that survives lost executors. Later scans prune the table's
+    columns, and the planner knows its size.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "scratch")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    _existing: ClassVar[set[ScratchTable]] = set()
+
+    def __init__(self, rows: DataFrame, options: Mapping[str, object] | None = None) -> None:
+        self._path = fresh_folder(rows.sparkSession, "scratch")
+        rows.write.options(**(options or {})).parquet(self._path)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._path)
+        self._existing.add(self)
+
+    def remove(self) -> None:
+        file_system, path = hadoop_path(self.rows.sparkSession, self._path)
+        file_system.delete(path, True)
+        self._existing.discard(self)
+
+    @classmethod
+    @contextmanager
+    def scope(cls) -> Iterator[None]:
+        """Remove the scratch tables made in a ``with`` block. Write its results before it ends."""
+        older = set(cls._existing)
+        try:
+            yield
+        finally:
+            for table in cls._existing - older:
+                table.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """The same rows, read from a :class:`ScratchTable`."""
+    return ScratchTable(rows).rows
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -121,7 +121,7 @@ def reached_leaves(rows: DataFrame, trees: Mapping[int, StoredTree], kept: str)
 
 
 def tested_nodes(rows: DataFrame, trees: Mapping[int, StoredTree]) -> DataFrame:
-    """The trees' nodes with their collapse alphas, and the ``target`` of ``rows`` as test counts."""
+    """The trees' nodes with their collapse alphas, and with ``rows`` as their test rows."""
     reached = reached_leaves(rows, trees, "target").groupBy("leaf_id", "target").count()
     counts = {(leaf, target): n for leaf, target, n in reached.collect()}
     tables = []

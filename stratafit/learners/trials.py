@@ -79,7 +79,8 @@ class Examples:
     @classmethod
     def of(cls, task: str, rows: pa.RecordBatch | pa.Table) -> Examples:
         matrices = (np.ascontiguousarray(to_matrix(rows[name]).T) for name in ("features", "roles"))
-        return cls(task, np.asarray(rows["text_id"]), np.asarray(rows["target"], np.int8), *matrices)
+        ids, targets = np.asarray(rows["text_id"]), np.asarray(rows["target"], np.int8)
+        return cls(task, ids, targets, *matrices)
 
     @classmethod
     def from_batch(cls, batch: pa.RecordBatch) -> Iterator[Examples]:
@@ -96,7 +97,8 @@ def first_fit_rows(resampling: Resampling, n_rows: int) -> dict[str, Examples]:
     """Per task, the first ``n_rows`` in a draw order among the rows that some split fits."""
     fitted = resampling.rows.where(f"arrays_overlap(roles, array({FIT}Y, {VALIDATE}Y))")
     first = top_per_group(fitted, ["task"], [draw_key("landmark")], n_rows, "place").toArrow()
-    return {task: Examples.of(task, rows) for task, rows in split_by(first.sort_by("place"), "task")}
+    by_task = split_by(first.sort_by("place"), "task")
+    return {task: Examples.of(task, rows) for task, rows in by_task}
 
 
 def candidate_thresholds(resampling: Resampling, n_intervals: int) -> dict[str, np.ndarray]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
-from stratafit.execution import checkpoint, cores
+from stratafit.execution import ScratchTable, cores
 
 Block = TypeVar("Block")
 Sums = Mapping[Hashable, np.ndarray]
@@ -30,6 +30,13 @@ MAX_PARTITION_BYTES = 1 << 30
 _PICKLED = StructType().add("pickled", BinaryType())
 _SCATTERED = pa.schema({"pickled": pa.binary(), "key": pa.int64()})
 
+# Parquet settings for cells of megabytes: check the size after every row, keep row groups small.
+_LARGE_CELLS = {
+    "parquet.enable.dictionary": False,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.block.size": 16 << 20,
+}
+
 
 def partitions_for(spark: SparkSession, n_rows: int, row_bytes: int, least_rows: int) -> int:
     """Enough partitions to bound their size, and one per core if each gets ``least_rows``."""
@@ -60,7 +67,7 @@ class Blocks(Generic[Block]):
     ) -> None:
         """Deal ``rows`` out by ``key``, so that their blocks do not depend on how they were stored.
 
-        A large table, with more partitions than ``n_partitions`` and cores, is packed where it lies.
+        A table with more partitions than ``n_partitions`` and than cores is packed where it lies.
         """
 
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,12 +78,13 @@ class Blocks(Generic[Block]):
             rows = rows.repartition(n_partitions, *key).sortWithinPartitions(*key)
             self._n_partitions = n_partitions
         self._frame = rows.mapInArrow(packed, _PICKLED).persist()
+        self._saved: ScratchTable | None = None
 
     def __enter__(self) -> Blocks[Block]:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._frame.unpersist()
+        self._release()
 
     def sum(self, measure: Callable[[Block], Sums]) -> Sums:
         """Scan the blocks once, and add up what ``measure`` returns, key by key."""
@@ -100,14 +108,20 @@ class Blocks(Generic[Block]):
         return _collected(by_key.mapInArrow(_adder(dict, finished), _PICKLED))
 
     def update(self, change: Callable[[Block], Block]) -> None:
-        """Replace every block, and checkpoint the result so that no executor's loss undoes it."""
+        """Replace every block, and save the result so that no executor's loss undoes it."""
 
         def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_dumped(change(block)) for block in _loaded(batches))
 
-        updated = checkpoint(self._frame.mapInArrow(changed, _PICKLED))
+        saved = ScratchTable(self._frame.mapInArrow(changed, _PICKLED), _LARGE_CELLS)
+        self._release()
+        self._frame, self._saved = saved.rows.persist(), saved
+        self._n_partitions = self._frame.rdd.getNumPartitions()
+
+    def _release(self) -> None:
         self._frame.unpersist()
-        self._frame = updated.persist()
+        if self._saved:
+            self._saved.remove()
 
     def _partial_sums(self, measure: Callable, emit: Callable, schema: StructType) -> DataFrame:
         """At most ``FAN_IN`` partial sums, each turned into rows by ``emit``."""

@@ -56,7 +56,8 @@ train AS (
 ),
 folds AS (
     SELECT task, text_id, target,
-           ntile(5) OVER (PARTITION BY task, target ORDER BY md5('42:fold:' || text_id))::INT AS fold
+           ntile(5) OVER (PARTITION BY task, target ORDER BY md5('42:fold:' || text_id))::INT
+               AS fold
     FROM train
 ),
 repeats AS (

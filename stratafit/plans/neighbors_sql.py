@@ -49,10 +49,11 @@ def _neighbors(sides: str, settings: str) -> str:
         SELECT a.task, metric, a.text_id, a.target, b.text_id AS neighbor_id, b.target AS vote,
                round(CASE WHEN metric = 'euclidean' THEN list_distance(a.v, b.v)
                           WHEN a.norm = 0 OR b.norm = 0 THEN 1
-                          ELSE least(greatest(1 - list_dot_product(a.v, b.v) / a.norm / b.norm, 0), 2)
+                          ELSE least(greatest(1 - list_cosine_similarity(a.v, b.v), 0), 2)
                      END, 12) AS distance, most
         FROM vectors a JOIN vectors b ON a.task = b.task AND b.split = 'train'
-        JOIN (SELECT task, metric, max(k) AS most FROM ({settings}) GROUP BY ALL) s ON s.task = a.task
+        JOIN (SELECT task, metric, max(k) AS most FROM ({settings}) GROUP BY ALL) s
+          ON s.task = a.task
     ),
     nearest AS (
         SELECT p.task, part, metric, p.text_id, target,

@@ -18,7 +18,10 @@ runs AS (
 ),
 words AS (
     SELECT *, avg(run_length) OVER (PARTITION BY review_id, word) AS word_score
-    FROM (SELECT *, count(*) OVER (PARTITION BY review_id, run) AS run_length FROM runs WHERE NOT breaks)
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY review_id, run) AS run_length
+        FROM runs WHERE NOT breaks
+    )
 ),
 phrases AS (
     SELECT review_id, product_id, string_agg(word, ' ' ORDER BY place) AS phrase,
@@ -41,7 +44,8 @@ WITH {_KEYWORD_TABLES} SELECT review_id, keyword_rank, phrase, score FROM keywor
 PRODUCT_KEYWORDS = f"""
 WITH {_KEYWORD_TABLES}
 SELECT product_id,
-       row_number() OVER (PARTITION BY product_id ORDER BY n_reviews DESC, phrase)::INT AS keyword_rank,
+       row_number() OVER (PARTITION BY product_id ORDER BY n_reviews DESC, phrase)::INT
+           AS keyword_rank,
        phrase, n_reviews, mean_score
 FROM (
     SELECT product_id, phrase, count(*) AS n_reviews, avg(score) AS mean_score

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratafit.execution import hadoop_path
 from stratafit.sources.schemas import TABLES, heading_of
 
 
@@ -15,9 +16,8 @@ class SchemaError(ValueError):
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or []]
+    file_system, path = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:

@@ -26,11 +26,13 @@ def stream_ingest_articles(
     output_dir = output_dir or fresh_folder(spark, "stream_ingest_articles")
     files = read_stream(spark, data_dir, "article_files", pace)
     schema = _versions(deliveries.check_lines(files)).schema
-    table = VersionedTable(spark, f"{output_dir}/articles", schema, hash_part("text_id", TABLE_PARTS))
+    part = hash_part("text_id", TABLE_PARTS)
+    table = VersionedTable(spark, f"{output_dir}/articles", schema, part)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch)
-        write_table(deliveries.rejected_files(batch), f"{output_dir}/rejected_files/batch={batch_id}")
+        refused = deliveries.rejected_files(batch)
+        write_table(refused, f"{output_dir}/rejected_files/batch={batch_id}")
         with cached(deliveries.check_lines(batch)) as lines:
             rejected = deliveries.rejected_lines(lines)
             write_table(rejected, f"{output_dir}/rejected_lines/batch={batch_id}")

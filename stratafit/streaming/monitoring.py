@@ -28,7 +28,7 @@ def stream_daily_confusion(
     scores = (
         usable_scores(read_stream(spark, data_dir, "model_scores", pace))
         .where("side = 'test'")
-        .select("score_id", "model_id", F.to_date("scored_at").alias("score_date"), "label", "score")
+        .selectExpr("score_id", "model_id", "date(scored_at) AS score_date", "label", "score")
         .dropDuplicates(["score_id"])
     )
     schema = _count_days(scores).schema

@@ -107,11 +107,12 @@ def test_holdout_scores_agree_with_their_report(run, tmp_path, family, least_auc
         )
 
 
-def test_the_study_reports_its_written_scores_and_resumes(spark, small_dir, run, tmp_path, monkeypatch):
+def test_the_study_reports_its_scores_and_resumes(spark, small_dir, run, tmp_path, monkeypatch):
     report = run("supervised_study")
     assert len(report) == 10 and report.holdout_auc.min() >= 0.6
     for row in report.itertuples():
-        scores = pd.read_parquet(tmp_path / row.family / "holdout_scores").query("task == @row.task")
+        written = pd.read_parquet(tmp_path / row.family / "holdout_scores")
+        scores = written[written.task == row.task]
         ranking = scores.margin if row.family == "svm" else scores.score
         assert row.holdout_auc == pytest.approx(pairwise_auc(scores.target, ranking))
 
@@ -150,7 +151,8 @@ def test_descended_networks_are_stored_like_the_originals(spark, run, tmp_path,
     for network in load_networks(spark.read.parquet(f"{tmp_path}/networks")):
         features = np.stack(subjectivity.features)
         features[:, -3] = (subjectivity.totalwordscount - network.word_center) / network.word_spread
-        rows, curve = subjectivity.assign(features=list(features)), curves.get_group(network.network_id)
+        rows = subjectivity.assign(features=list(features))
+        curve = curves.get_group(network.network_id)
         expected = loss_and_accuracy(rows, network.weights, network.scaling.architecture)
         assert tuple(curve.dropna().iloc[0, 1:]) == pytest.approx((1000, *expected))
         assert curve.loss.is_monotonic_decreasing
