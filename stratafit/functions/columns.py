@@ -35,10 +35,10 @@ def nan_to_null(column: Column | str) -> Column:
     return F.when(~F.isnan(column), as_column(column))
 
 
-def encode_label(column: Column | str, codes: Mapping[str, int]) -> Column:
+def encode_label(column: Column | str, codes: Mapping[str, int | str]) -> Column:
     """The code of a text that matches exactly, and null for any other."""
     lookup = F.create_map(*(F.lit(part) for pair in codes.items() for part in pair))
-    return F.try_element_at(lookup, as_column(column))
+    return F.try_element_at(lookup, as_column(column)) if codes else F.lit(None)
 
 
 def decode_label(code: Column | str, names: Sequence[str]) -> Column:

@@ -13,13 +13,14 @@ from typing import Generic, Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stratafit.execution import spread
 from stratafit.functions.arrays import in_tiles, slices, split_by, to_matrix
-from stratafit.functions.columns import DECISION_THRESHOLD
+from stratafit.functions.columns import DECISION_THRESHOLD, encode_label
 from stratafit.operators.blocks import Blocks, Sums, partitions_for
-from stratafit.operators.draws import draw_key
+from stratafit.operators.draws import draw_key, key_at_share
 from stratafit.operators.ranking import top_per_group
 from stratafit.operators.splits import FIT, TEST, UNUSED, VALIDATE, Resampling, Split
 from stratafit.sources.schemas import to_ddl
@@ -93,10 +94,17 @@ class Examples:
         return (roles == FIT) | ((roles == VALIDATE) & ~np.asarray(validates)[..., None])
 
 
+def _is_fitted() -> Column:
+    return F.expr(f"arrays_overlap(roles, array({FIT}Y, {VALIDATE}Y))")
+
+
 def first_fit_rows(resampling: Resampling, n_rows: int) -> dict[str, Examples]:
     """Per task, the first ``n_rows`` in a draw order among the rows that some split fits."""
-    fitted = resampling.rows.where(f"arrays_overlap(roles, array({FIT}Y, {VALIDATE}Y))")
-    first = top_per_group(fitted, ["task"], [draw_key("landmark")], n_rows, "place").toArrow()
+    # Keys are uniform, so it is known beforehand how low those of the first rows will be.
+    draw, wanted = draw_key("landmark"), 2 * n_rows + 100
+    ceilings = {task: key_at_share(wanted / max(n, 1)) for task, n in resampling.fit_sizes.items()}
+    early = resampling.rows.where(_is_fitted() & (draw < encode_label("task", ceilings)))
+    first = top_per_group(early, ["task"], [draw], n_rows, "place").toArrow()
     by_task = split_by(first.sort_by("place"), "task")
     return {task: Examples.of(task, rows) for task, rows in by_task}
 
@@ -113,9 +121,17 @@ def candidate_thresholds(resampling: Resampling, n_intervals: int) -> dict[str,
     }
 
 
-def example_blocks(resampling: Resampling, state_bytes: int = 0) -> Blocks[Examples]:
-    """The rows in blocks, with room for ``state_bytes`` of a learner's own per row."""
+def example_blocks(
+    resampling: Resampling, state_bytes: int = 0, with_tests: bool = False
+) -> Blocks[Examples]:
+    """The rows that some split fits in blocks, with room for ``state_bytes`` more per row.
+
+    A task without any keeps its other rows, so that its trials get sums of zero.
+    """
     rows, row_bytes = resampling.rows, EXAMPLE_BYTES + state_bytes
+    if not with_tests:
+        unfitted = [task for task, n_fit in resampling.fit_sizes.items() if not n_fit]
+        rows = rows.where(_is_fitted() | F.col("task").isin(unfitted))
     width = partitions_for(rows.sparkSession, resampling.n_rows, row_bytes, LEAST_ROWS_PER_CORE)
     return Blocks(rows, Examples.from_batch, width, ["task", "text_id"])
 

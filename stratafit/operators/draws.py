@@ -34,6 +34,11 @@ def draw_key(order: str, seed: int = DEFAULT_SEED) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:{order}:"), F.col("text_id").cast("string")))
 
 
+def key_at_share(share: float) -> str:
+    """A text that about this share of all draw keys lie below."""
+    return f"{int(share * 16**DIGEST_DIGITS):0{DIGEST_DIGITS}x}" if share < 1 else "g"
+
+
 @dataclass(frozen=True)
 class Cutoffs:
     """Per group, its size and the draw key at each requested rank; rank 0 gives the empty text."""

@@ -50,6 +50,11 @@ class Resampling:
             largest[split.task] = max(largest[split.task], split.n_fit + split.n_test)
         return sum(largest.values())
 
+    @property
+    def fit_sizes(self) -> dict[str, int]:
+        """Per task, the most rows that one of its splits fits."""
+        return {split.task: split.n_fit for split in sorted(self.splits, key=lambda s: s.n_fit)}
+
     def assignments(self, *labels: str) -> DataFrame:
         """One row per split and row that it uses, with the given labels and a ``side``."""
         described = local_table(

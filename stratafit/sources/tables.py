@@ -9,9 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from stratafit.execution import hadoop_path
 from stratafit.sources.schemas import TABLES, heading_of
 
+# The other types in which an input may hold a column of each type.
+_WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
+_STAND_INS = {
+    "int": _WHOLE_NUMBERS,
+    "bigint": _WHOLE_NUMBERS,
+    "double": (*_WHOLE_NUMBERS, "float"),
+    "timestamp_ntz": ("timestamp",),
+}
+
 
 class SchemaError(ValueError):
-    """An input lacks a required column, or holds it with another type."""
+    """An input lacks a required column, or holds it with an unfit type."""
 
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -26,18 +35,18 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 
 def require_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Select ``columns``, after checking their names and types without reading a row."""
+    """Select ``columns`` in their types, after checking both without reading a row."""
+    if rows.dtypes == list(columns.items()):
+        return rows
     found = {name.lower(): kind for name, kind in rows.dtypes}
     faults = [
         f"{name} is {found[name]}, not {kind}" if name in found else f"{name} is missing"
         for name, kind in columns.items()
-        if found.get(name) != kind
+        if found.get(name) not in {kind, *_STAND_INS.get(kind, ())}
     ]
     if faults:
         raise SchemaError("; ".join(faults))
-    if rows.columns == list(columns):
-        return rows
-    return rows.selectExpr(*(f"`{name}` AS `{name}`" for name in columns))
+    return rows.selectExpr(*(f"CAST(`{x}` AS {kind}) AS `{x}`" for x, kind in columns.items()))
 
 
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> DataFrame:

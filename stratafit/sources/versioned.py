@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stratafit.execution import cached, collect_bounded
-from stratafit.sources.tables import list_paths, write_table
+from stratafit.execution import cached, collect_bounded, hadoop_path
+from stratafit.sources.tables import is_committed, list_paths, write_table
 
+DEFAULT_PARTS = 16
 MAX_PARTS = 100_000
+VERSIONS_KEPT_FOR_READERS = 3
 
 
 def hash_part(key: str, n_parts: int) -> Column:
@@ -38,50 +40,61 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/version={max(committed_versions(spark, path))}")
 
 
-@dataclass(frozen=True)
+@dataclass
 class VersionedTable:
     """Rows stored as ``path/version=N/part=P``, where ``part`` is a function of the row's key.
 
-    An upsert writes the parts it touches into a new version and leaves the others alone. Readers
-    take each part from its last committed version, so they see all of an upsert or none of it.
+    A change writes the parts it touches into a new version and leaves the others alone. Readers
+    take each part from its last committed version, so they see all of a change or none of it. A
+    stream numbers versions by its batch ids, so that a replayed batch is not applied twice.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     part: Column
+    _own_versions: list[int] = field(default_factory=list, init=False)
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all parts or only of those named."""
         folders = [
-            folder
-            for part, folder in self._current_folders().items()
+            f"{self.path}/version={version}/part={part}"
+            for part, version in self._current_versions().items()
             if parts is None or part in parts
         ]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def upsert(
         self, changes: DataFrame, version: int, merge: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Add ``changes`` to the parts they touch, and let ``merge`` leave one row per key.
-
-        A stream passes its batch id as ``version``, so that a replayed batch is not applied twice.
-        """
-        committed = committed_versions(self.spark, self.path)
+    ) -> set[str]:
+        """Add ``changes``, let ``merge`` leave one row per key, and return the touched parts."""
         with cached(changes):
             parts = changes.select(self.part.cast("string")).distinct()
             touched = {part for (part,) in collect_bounded(parts, MAX_PARTS, "table parts")}
-            if not touched or version in committed:
-                return
-            merged = merge(self.read(touched).unionByName(changes)).withColumn("part", self.part)
-            merged.hint("rebalance", "part").write.parquet(
-                f"{self.path}/version={version}", mode="overwrite", partitionBy="part"
-            )
-
-    def _current_folders(self) -> dict[str, str]:
+            if touched:
+                self.replace_parts(merge(self.read(touched).unionByName(changes)), version)
+        return touched
+
+    def replace_parts(self, rows: DataFrame, version: int) -> None:
+        """Make ``rows`` the whole content of the parts they fall in."""
+        folder = f"{self.path}/version={version}"
+        if not is_committed(self.spark, folder):
+            parted = rows.withColumn("part", self.part).hint("rebalance", "part")
+            parted.write.parquet(folder, mode="overwrite", partitionBy="part")
+            self._own_versions.append(version)
+            self._remove_superseded()
+
+    def _current_versions(self) -> dict[str, int]:
         committed = set(committed_versions(self.spark, self.path))
-        stored = []
-        for folder in list_paths(self.spark, f"{self.path}/version=*/part=*"):
-            version, part = re.search(r"version=(\d+)/part=([^/]+)$", folder).groups()
-            stored.append((int(version), part, folder))
-        return {part: folder for version, part, folder in sorted(stored) if version in committed}
+        folders = list_paths(self.spark, f"{self.path}/version=*/part=*")
+        named = (re.search(r"version=(\d+)/part=([^/]+)$", folder) for folder in folders)
+        stored = sorted((int(match[1]), match[2]) for match in named)
+        return {part: version for version, part in stored if version in committed}
+
+    def _remove_superseded(self) -> None:
+        """Remove old versions that this object wrote and that supply no current part."""
+        if old := set(self._own_versions[:-VERSIONS_KEPT_FOR_READERS]):
+            for version in old - set(self._current_versions().values()):
+                file_system, folder = hadoop_path(self.spark, f"{self.path}/version={version}")
+                file_system.delete(folder, True)
+                self._own_versions.remove(version)

@@ -8,25 +8,28 @@ from pyspark.sql import functions as F
 from stratafit.execution import cached, fresh_folder, spread
 from stratafit.sources import deliveries
 from stratafit.sources.tables import write_table
-from stratafit.sources.versioned import VersionedTable, hash_part
+from stratafit.sources.versioned import DEFAULT_PARTS, VersionedTable, hash_part
 from stratafit.streaming.files import Pace, read_stream, run_stream
 
-TABLE_PARTS = 16
-
 
 def stream_ingest_articles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    n_parts: int = DEFAULT_PARTS,
 ) -> DataFrame:
     """Upsert arriving files into ``articles``, and return that table.
 
     Versions are ordered by when they were sent, so a late file is counted but replaces nothing
     newer. Each batch's ``rejected_files`` and ``rejected_lines`` get a folder of their own, which
-    a replay rewrites.
+    a replay rewrites. A batch rewrites the parts of the table that it touches, so give a large
+    table many parts, and keep their number for its life.
     """
     output_dir = output_dir or fresh_folder(spark, "stream_ingest_articles")
     files = read_stream(spark, data_dir, "article_files", pace)
     schema = _versions(deliveries.check_lines(files)).schema
-    part = hash_part("text_id", TABLE_PARTS)
+    part = hash_part("text_id", n_parts)
     table = VersionedTable(spark, f"{output_dir}/articles", schema, part)
 
     def load(batch: DataFrame, batch_id: int) -> None:

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from stratafit.execution import fresh_folder
 from stratafit.operators import logs
 from stratafit.operators.metrics import CONFUSION_CELLS, confusion_counts, usable_scores
-from stratafit.sources.versioned import VersionedTable, hash_part
+from stratafit.sources.versioned import DEFAULT_PARTS, VersionedTable, hash_part
 from stratafit.streaming.files import Pace, read_stream, run_stream
 
-RESULT_PARTS = 16
-
 _MODEL_AND_DAY = ["model_id", "score_date"]
 
 
@@ -42,24 +40,30 @@ def stream_daily_confusion(
 
 
 def stream_sweep_leaders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    n_parts: int = DEFAULT_PARTS,
 ) -> DataFrame:
-    """Keep the latest result of every fit in ``results``, and return each sweep's best setting.
+    """Keep each sweep's best setting in ``leaders``, and return that table.
 
-    A rerun replaces the earlier result of its fit, and a late row never replaces a newer one.
+    ``results`` holds the latest result of every fit: a rerun replaces the earlier one, and a late
+    row never replaces a newer one. A batch rewrites only those of the ``n_parts`` it touches.
     """
     output_dir = output_dir or fresh_folder(spark, "stream_sweep_leaders")
-    results = logs.with_settings(read_stream(spark, data_dir, "fold_scores", pace))
-    schema = logs.latest_results(results).schema
-    table = VersionedTable(
-        spark, f"{output_dir}/results", schema, hash_part("sweep_id", RESULT_PARTS)
-    )
+    log = logs.with_settings(read_stream(spark, data_dir, "fold_scores", pace))
+    latest, part = logs.latest_results(log), hash_part("sweep_id", n_parts)
+    results = VersionedTable(spark, f"{output_dir}/results", latest.schema, part)
+    schema = logs.sweep_leaders(latest).schema
+    leaders = VersionedTable(spark, f"{output_dir}/leaders", schema, part)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(logs.latest_results(batch), batch_id, logs.latest_results)
+        touched = results.upsert(logs.latest_results(batch), batch_id, logs.latest_results)
+        leaders.replace_parts(logs.sweep_leaders(results.read(touched)), batch_id)
 
-    run_stream(results.writeStream.foreachBatch(add), output_dir, pace)
-    return logs.sweep_leaders(table.read())
+    run_stream(log.writeStream.foreachBatch(add), output_dir, pace)
+    return leaders.read()
 
 
 def _count_days(scores: DataFrame) -> DataFrame:

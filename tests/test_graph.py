@@ -58,7 +58,7 @@ def test_colouring_resumes_after_a_stop_and_gains_with_every_step(hub_graph, tmp
 
     def stopping_once(rows, path):
         written.append(path.rpartition("=")[2])
-        if len(written) == 3:
+        if len(written) == 2:
             raise InterruptedError
         return write_table(rows, path)
 
@@ -66,7 +66,7 @@ def test_colouring_resumes_after_a_stop_and_gains_with_every_step(hub_graph, tmp
     with pytest.raises(InterruptedError):
         graph.color_graph(hub_graph, str(tmp_path), max_broadcast=0)
     coloring = graph.color_graph(hub_graph, str(tmp_path))
-    assert written[:4] == ["0", "1", "2", "2"]
+    assert written[:3] == ["1", "2", "2"]
 
     nodes = {node.node_id: node for node in coloring.nodes.collect()}
     assert_no_node_can_improve(nodes, EDGES)

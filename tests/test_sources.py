@@ -23,6 +23,13 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "reviews")
 
 
+def test_narrower_numbers_and_other_spellings_are_accepted(spark, tmp_path):
+    links = spark.range(1).selectExpr("int(id) AS DST", "smallint(id) AS Src", "id AS more")
+    links.write.parquet(f"{tmp_path}/graph_edges.parquet")
+    read = read_table(spark, str(tmp_path), "graph_edges")
+    assert read.dtypes == [("src", "bigint"), ("dst", "bigint")]
+
+
 def test_csv_reports_read_back(spark, tmp_path):
     records = [(1, ' a,"b" ', 0.1 + 0.2), (2, None, None)]
     rows = local_table(spark, records, "n int, text string, x double")
