@@ -1,7 +1,7 @@
-"""Distances and kernels between ``array<double>`` columns of a known width.
+"""Distances and kernels between ``array<double>`` columns.
 
-Sums are written out term by term. Unlike ``zip_with`` and ``aggregate``, that form stays inside
-whole-stage code generation.
+Sums use higher-order functions. Written out term by term, they would make the generated method too
+large for the JVM to compile, which is several times slower still.
 """
 
 from __future__ import annotations
@@ -17,26 +17,22 @@ def as_vector(columns: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})")
 
 
-def _summed(term: str, width: int) -> Column:
-    return F.expr(" + ".join(term.format(i=i) for i in range(width)))
+def dot_product(a: str, b: str) -> Column:
+    return F.expr(f"aggregate(zip_with(`{a}`, `{b}`, (x, y) -> x * y), 0D, (s, p) -> s + p)")
 
 
-def dot_product(a: str, b: str, width: int) -> Column:
-    return _summed(f"`{a}`[{{i}}] * `{b}`[{{i}}]", width)
+def squared_distance(a: str, b: str) -> Column:
+    return F.expr(f"aggregate(zip_with(`{a}`, `{b}`, (x, y) -> x - y), 0D, (s, d) -> s + d * d)")
 
 
-def squared_distance(a: str, b: str, width: int) -> Column:
-    return _summed(f"pow(`{a}`[{{i}}] - `{b}`[{{i}}], 2)", width)
-
-
-def vector_distance(a: str, b: str, width: int, metric: str) -> Column:
+def vector_distance(a: str, b: str, metric: str) -> Column:
     """Euclidean distance, or cosine distance in [0, 2], which is 1 if a vector is zero."""
     if metric == "euclidean":
-        return F.sqrt(squared_distance(a, b, width))
+        return F.sqrt(squared_distance(a, b))
     if metric != "cosine":
         raise ValueError(f"Unknown metric {metric!r}.")
-    lengths = F.sqrt(dot_product(a, a, width)) * F.sqrt(dot_product(b, b, width))
-    cosine = F.coalesce(F.try_divide(dot_product(a, b, width), lengths), F.lit(0.0))
+    lengths = F.sqrt(dot_product(a, a)) * F.sqrt(dot_product(b, b))
+    cosine = F.coalesce(F.try_divide(dot_product(a, b), lengths), F.lit(0.0))
     return F.least(F.greatest(1 - cosine, F.lit(0.0)), F.lit(2.0))
 
 

@@ -28,12 +28,13 @@ class LinearScaler:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Scale the columns in place. A task that had no train rows stays as it is."""
-        scaled = {
-            name: f"(`{name}` - nvl(centers[{i}], 0)) / nvl(scales[{i}], 1) AS `{name}`"
-            for i, name in enumerate(self.columns)
-        }
-        return rows.join(F.broadcast(self.statistics), "task", "left").selectExpr(
-            *(scaled.get(name, f"`{name}`") for name in rows.columns)
+        scaled = "transform(_raw, (x, i) -> (x - nvl(centers[i], 0)) / nvl(scales[i], 1))"
+        unpacked = {name: f"_scaled[{i}] AS `{name}`" for i, name in enumerate(self.columns)}
+        return (
+            rows.withColumn("_raw", as_vector(self.columns))
+            .join(F.broadcast(self.statistics), "task", "left")
+            .withColumn("_scaled", F.expr(scaled))
+            .selectExpr(*(unpacked.get(name, f"`{name}`") for name in rows.columns))
         )
 
     def table(self, center: str = "center", scale: str = "scale") -> DataFrame:

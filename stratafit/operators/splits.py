@@ -8,7 +8,7 @@ do not depend on their order or partitioning.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
@@ -109,7 +109,7 @@ def holdout_split(rows: DataFrame) -> Resampling:
         F.expr("count_if(split = 'train')"), F.expr("count_if(split = 'holdout')")
     )
     splits = [Split(task, 0, {}, n_fit, n_test) for task, n_fit, n_test in sorted(sizes.collect())]
-    return Resampling(rows.select("*", _roles([f"if(split = 'train', {FIT}, {TEST})"])), splits)
+    return Resampling(rows.select("*", _roles(1, f"if(split = 'train', {FIT}, {TEST})")), splits)
 
 
 def stratified_folds(
@@ -128,10 +128,7 @@ def stratified_folds(
         drawn.select("task", "target", "draw"),
         lambda sizes: {group: block_ends(size) for group, size in sizes.items()},
     )
-    roles = _roles(
-        f"if(draw > cutoffs[{i}] AND draw <= cutoffs[{i + 1}], {TEST}, {FIT})"
-        for i in range(n_folds)
-    )
+    roles = _roles(n_folds, f"if(draw > cutoffs[i] AND draw <= cutoffs[i + 1], {TEST}, {FIT})")
     splits = []
     for (task,), class_sizes in _by_class(cutoffs.sizes).items():
         ends = [sum(column) for column in zip(*map(block_ends, class_sizes.values()))]
@@ -156,10 +153,8 @@ def repeated_splits(
         lambda sizes: _quotas(sizes, test_percents),
     )
     plan = [(repeat, percent) for repeat in range(n_repeats) for percent in test_percents]
-    roles = _roles(
-        f"if(draws[{repeat}] <= cutoffs[{index}], {TEST}, {FIT})"
-        for index, (repeat, _) in enumerate(plan)
-    )
+    draw = f"draws[int(i DIV {len(test_percents)})]"
+    roles = _roles(len(plan), f"if({draw} <= cutoffs[i], {TEST}, {FIT})")
     totals = {task: sum(sizes.values()) for (task, _), sizes in _by_class(cutoffs.sizes).items()}
     splits = []
     for task, total in totals.items():
@@ -185,11 +180,8 @@ def train_samples(rows: DataFrame, percents: Sequence[int], seed: int = DEFAULT_
         drawn.select("task", "split", "draw"),
         lambda sizes: {g: sample_sizes(n if g[1] == "train" else 0) for g, n in sizes.items()},
     )
-    roles = _roles(
-        f"CASE WHEN split = 'holdout' THEN {TEST} WHEN draw <= cutoffs[{index}] THEN {FIT}"
-        f" ELSE {UNUSED} END"
-        for index in range(len(percents))
-    )
+    train_role = f"if(draw <= cutoffs[i], {FIT}, {UNUSED})"
+    roles = _roles(len(percents), f"if(split = 'holdout', {TEST}, {train_role})")
     splits = []
     for task in sorted({task for task, _ in cutoffs.sizes}):
         n_train, n_test = (cutoffs.sizes.get((task, side), 0) for side in ("train", "holdout"))
@@ -214,11 +206,9 @@ def with_validation(
         .select("task", "index", "target", "draw")
     )
     cutoffs = find_cutoffs(fit_draws, lambda sizes: _quotas(sizes, percents))
-    parents = [index for index in range(n_splits) for _ in percents]
-    roles = _roles(
-        f"if(roles[{parent}] = {FIT} AND draw <= cutoffs[{index}], {VALIDATE}, roles[{parent}])"
-        for index, parent in enumerate(parents)
-    )
+    before = f"roles[int(i DIV {len(percents)})]"
+    role = f"if({before} = {FIT} AND draw <= cutoffs[i], {VALIDATE}, {before})"
+    roles = _roles(n_splits * len(percents), role)
     splits = [
         replace(
             split,
@@ -257,8 +247,9 @@ def _concatenated(keys: Mapping[Group, list[str]], n_lists: int, length: int) ->
     }
 
 
-def _roles(expressions: Iterable[str]) -> Column:
-    return F.expr(f"array({', '.join(f'tinyint({role})' for role in expressions)})").alias("roles")
+def _roles(n_splits: int, role: str) -> Column:
+    """The column ``roles``, from an SQL expression for a row's role in split number ``i``."""
+    return F.expr(f"transform(sequence(0, {n_splits - 1}), i -> tinyint({role})) AS roles")
 
 
 def _with_class_cutoffs(rows: DataFrame, keys: Mapping[Group, list[str]]) -> DataFrame:

@@ -10,8 +10,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Iterative fits checkpoint often; let Spark drop the checkpoints they have left behind.
+    # Let Spark drop the checkpoints that an iterative fit has left behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a larger method; Spark then does better without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Over TCP, every Python task waits some 40 ms for an acknowledgement.
     "spark.python.unix.domain.socket.enabled": "true",
     # Recording a Python call site for every column slows the building of wide plans.
