@@ -7,7 +7,7 @@ import inspect
 from collections.abc import Sequence
 
 from stratafit.catalog import JOBS
-from stratafit.execution import ScratchTable
+from stratafit.execution import scratch_scope
 from stratafit.session import build_session
 from stratafit.sources.tables import write_table
 from stratafit.streaming.files import Pace
@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = JOBS[arguments.job]
     options = inspect.signature(job).parameters
     given = {name: value for name, value in vars(arguments).items() if name in options}
-    with ScratchTable.scope():
+    with scratch_scope():
         result = job(build_session(arguments.master), **given)
         write_table(result, f"{arguments.output_dir}/result").show()
 

@@ -8,8 +8,9 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
-from typing import ClassVar, TypeVar
+from typing import TypeVar
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SCOPED_TABLES: ContextVar[list[ScratchTable]] = ContextVar("scoped_tables")
+
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
@@ -57,29 +60,28 @@ class ScratchTable:
     columns, and the planner knows its size.
     """
 
-    _existing: ClassVar[set[ScratchTable]] = set()
-
     def __init__(self, rows: DataFrame, options: Mapping[str, object] | None = None) -> None:
-        self._path = fresh_folder(rows.sparkSession, "scratch")
+        self._spark, self._path = rows.sparkSession, fresh_folder(rows.sparkSession, "scratch")
+        _SCOPED_TABLES.get([]).append(self)
         rows.write.options(**(options or {})).parquet(self._path)
-        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._path)
-        self._existing.add(self)
+        self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
 
     def remove(self) -> None:
-        file_system, path = hadoop_path(self.rows.sparkSession, self._path)
+        file_system, path = hadoop_path(self._spark, self._path)
         file_system.delete(path, True)
-        self._existing.discard(self)
 
-    @classmethod
-    @contextmanager
-    def scope(cls) -> Iterator[None]:
-        """Remove the scratch tables made in a ``with`` block. Write its results before it ends."""
-        older = set(cls._existing)
-        try:
-            yield
-        finally:
-            for table in cls._existing - older:
-                table.remove()
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that a ``with`` block makes. Write its results before it ends."""
+    made: list[ScratchTable] = []
+    token = _SCOPED_TABLES.set(made)
+    try:
+        yield
+    finally:
+        _SCOPED_TABLES.reset(token)
+        for table in made:
+            table.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` in a way that survives lost executors, keeping its partitions."""
+    """Cut the lineage of a small table through the shared folder, quicker than by writing it."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -157,5 +159,5 @@ def concurrently(work: Callable[[Item], Result], items: Iterable[Item]) -> list[
     """Run independent chains of Spark jobs side by side, and return their results in order."""
     inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inherit(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inherit(work), item) for item in items]
         return [future.result() for future in futures]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -22,6 +23,8 @@ from stratafit.plans import boosting, mlp, neighbors, svm, trees
 from stratafit.plans.experiments import FinalModel, fit_final
 from stratafit.sources.tables import read_table, write_csv, write_once, write_table
 
+Job = Callable[[SparkSession, str], DataFrame]
+
 
 @dataclass(frozen=True)
 class Family:
@@ -30,7 +33,7 @@ class Family:
     name: str
     learner: Learner
     final_models: Sequence[FinalModel]
-    sweeps: Sequence[Callable[[SparkSession, str], DataFrame]]
+    sweeps: Sequence[Job]
     calibrated: Callable[[DataFrame, Fits], DataFrame] | None = None
 
 
@@ -97,7 +100,7 @@ def supervised_study(
     def study(family: Family) -> DataFrame:
         folder = f"{output_dir}/{family.name}"
         for sweep in family.sweeps if with_sweeps else ():
-            write_once(spark, f"{folder}/sweeps/{sweep.__name__}", partial(sweep, spark, data_dir))
+            _run_sweep(sweep, spark, data_dir, f"{folder}/sweeps/{sweep.__name__}")
         return write_once(spark, f"{folder}/report", partial(_judge, family, examples, folder))
 
     report = reduce(DataFrame.unionByName, concurrently(study, FAMILIES))
@@ -105,6 +108,11 @@ def supervised_study(
     return write_csv(ordered, f"{output_dir}/report")
 
 
+def _run_sweep(sweep: Job, spark: SparkSession, data_dir: str, folder: str) -> None:
+    options = {"output_dir": folder} if "output_dir" in inspect.signature(sweep).parameters else {}
+    write_once(spark, f"{folder}/result", partial(sweep, spark, data_dir, **options))
+
+
 def _judge(family: Family, examples: DataFrame, folder: str) -> DataFrame:
     fits = fit_final(family.learner, examples, family.final_models)
     scores = family.calibrated(examples, fits) if family.calibrated else held_out_scores(fits, {})

@@ -117,11 +117,12 @@ def test_the_study_reports_its_scores_and_resumes(spark, small_dir, run, tmp_pat
         assert row.holdout_auc == pytest.approx(pairwise_auc(scores.target, ranking))
 
     unable_to_fit = [replace(family, learner=None, sweeps=()) for family in study.FAMILIES]
-    unable_to_fit[0] = replace(unable_to_fit[0], sweeps=study.FAMILIES[0].sweeps[:1])
+    unable_to_fit[0] = replace(unable_to_fit[0], sweeps=study.FAMILIES[0].sweeps[::2])
     monkeypatch.setattr(study, "FAMILIES", unable_to_fit)
     resumed = study.supervised_study(spark, small_dir, str(tmp_path), with_sweeps=True)
     pd.testing.assert_frame_equal(resumed.toPandas(), report)
-    assert len(pd.read_parquet(tmp_path / "tree" / "sweeps" / "tree_cross_validation")) == 10
+    assert len(pd.read_parquet(tmp_path / "tree/sweeps/tree_cross_validation/result")) == 10
+    assert len(pd.read_parquet(tmp_path / "tree/sweeps/tree_learning_curve/splits")) == 90
 
 
 def test_optimisers_write_weights_that_reproduce_their_figures(
