@@ -65,20 +65,22 @@ class Blocks(Generic[Block]):
         n_partitions: int,
         key: Sequence[str],
     ) -> None:
-        """Deal ``rows`` out by ``key``, so that their blocks do not depend on how they were stored.
+        """Pack a table that has more partitions than ``n_partitions`` and than cores where it lies.
 
-        A table with more partitions than ``n_partitions`` and than cores is packed where it lies.
+        A smaller one is dealt out by ``key``, so that its blocks do not depend on how it was
+        stored. It is also saved, so that its short scans need not plan its lineage each time.
         """
 
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_dumped(block) for batch in batches for block in pack(batch))
 
         self._n_partitions = rows.rdd.getNumPartitions()
-        if self._n_partitions <= max(n_partitions, cores(rows.sparkSession)):
-            rows = rows.repartition(n_partitions, *key).sortWithinPartitions(*key)
-            self._n_partitions = n_partitions
-        self._frame = rows.mapInArrow(packed, _PICKLED).persist()
         self._saved: ScratchTable | None = None
+        if self._n_partitions > max(n_partitions, cores(rows.sparkSession)):
+            self._frame = rows.mapInArrow(packed, _PICKLED).persist()
+        else:
+            dealt = rows.repartition(n_partitions, *key).sortWithinPartitions(*key)
+            self._read(ScratchTable(dealt.mapInArrow(packed, _PICKLED), _LARGE_CELLS))
 
     def __enter__(self) -> Blocks[Block]:
         return self
@@ -115,6 +117,9 @@ class Blocks(Generic[Block]):
 
         saved = ScratchTable(self._frame.mapInArrow(changed, _PICKLED), _LARGE_CELLS)
         self._release()
+        self._read(saved)
+
+    def _read(self, saved: ScratchTable) -> None:
         self._frame, self._saved = saved.rows.persist(), saved
         self._n_partitions = self._frame.rdd.getNumPartitions()
 

@@ -35,12 +35,14 @@ def test_a_table_beyond_its_bound_is_refused_rather_than_cut(spark):
         collect_bounded(spark.range(3), 2, "rows")
 
 
-def test_sums_are_merged_in_a_tree_and_survive_the_loss_of_the_cache(spark, monkeypatch):
+@pytest.mark.parametrize("n_partitions", [1, 70])
+def test_sums_are_merged_in_a_tree_and_survive_a_lost_cache(spark, monkeypatch, n_partitions):
     def by_parity(block):
         return {parity: block[block % 2 == parity].sum() for parity in (0, 1)}
 
     monkeypatch.setattr(blocks, "FAN_IN", 3)
-    with Blocks(spark.range(100), lambda batch: [np.array(batch["id"])], 11, ["id"]) as numbers:
+    rows = spark.range(0, 100, 1, n_partitions)
+    with Blocks(rows, lambda batch: [np.array(batch["id"])], 11, ["id"]) as numbers:
         assert numbers.sum(by_parity) == {0: 2450, 1: 2500}
         numbers.update(lambda block: block + 1)
         spark.catalog.clearCache()
