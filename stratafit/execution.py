@@ -66,6 +66,10 @@ class ScratchTable:
         rows.write.options(**(options or {})).parquet(self._path)
         self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
 
+    def n_bytes(self) -> int:
+        file_system, path = hadoop_path(self._spark, self._path)
+        return file_system.getContentSummary(path).getLength()
+
     def remove(self) -> None:
         file_system, path = hadoop_path(self._spark, self._path)
         file_system.delete(path, True)
@@ -105,14 +109,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a model-sized value with its classes' code, for as long as a plan refers to it."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 @contextmanager
 def shared(spark: SparkSession, value: object) -> Iterator[Broadcast]:
-    """Broadcast a model-sized value for the length of a ``with`` block, with its classes' code."""
-    broadcast = spark.sparkContext.broadcast(_WithCode(value))
+    """A :func:`broadcast` that lasts for the length of a ``with`` block."""
+    handle = broadcast(spark, value)
     try:
-        yield broadcast
+        yield handle
     finally:
-        broadcast.destroy()
+        handle.destroy()
 
 
 @dataclass(frozen=True)

@@ -10,11 +10,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.execution import local_table
+from stratafit.execution import ScratchTable, local_table
 
 ROWS_PER_LANE = 500_000
 MAX_HOT_KEYS = 4096
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 class Join(Protocol):
@@ -44,13 +45,20 @@ class SaltedJoin:
     @classmethod
     def for_key(cls, rows: DataFrame, key: str, rows_per_lane: int = ROWS_PER_LANE) -> SaltedJoin:
         """Find the hot keys of ``rows`` in one aggregation."""
-        crowded = rows.groupBy(key).count().where(F.col("count") > rows_per_lane)
+        return cls.from_counts(rows.groupBy(key).count(), key, rows_per_lane)
+
+    @classmethod
+    def from_counts(
+        cls, counts: DataFrame, key: str, rows_per_lane: int = ROWS_PER_LANE
+    ) -> SaltedJoin:
+        """Find the hot keys in a table that already holds the ``count`` of each key."""
+        crowded = counts.select(key, "count").where(F.col("count") > rows_per_lane)
         hottest = crowded.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
         if not hottest:
             return cls(None)
         lanes = [(value, math.ceil(count / rows_per_lane)) for value, count in hottest]
-        ddl = f"_key {dict(rows.dtypes)[key]}, _lanes int"
-        return cls(local_table(rows.sparkSession, lanes, ddl))
+        ddl = f"_key {dict(counts.dtypes)[key]}, _lanes int"
+        return cls(local_table(counts.sparkSession, lanes, ddl))
 
     def __call__(
         self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
@@ -68,3 +76,16 @@ class SaltedJoin:
     def _with_lanes(self, rows: DataFrame, key: str) -> DataFrame:
         lanes = F.broadcast(self.hot_keys.withColumnRenamed("_key", key))
         return rows.join(lanes, key, "left").fillna({"_lanes": 1})
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """The :class:`Join` for a lookup of unknown size, which is written and measured first.
+
+    A small lookup is broadcast. A large one is shuffled, with the hot keys of ``rows`` salted.
+    """
+    table = ScratchTable(lookup)
+    if table.n_bytes() <= MAX_BROADCAST_BYTES and table.rows.count() <= MAX_BROADCAST_ROWS:
+        return broadcast_join(rows, table.rows, on, how)
+    return SaltedJoin.for_key(rows, on[0])(rows, table.rows, on, how)
