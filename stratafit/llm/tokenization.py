@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-from dataclasses import dataclass, field
 from functools import cached_property
 from pathlib import Path
 
@@ -29,7 +28,6 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-@dataclass(frozen=True)
 class TextEncoder:
     """Gives the ids that ``tokenizers`` gives for a whole text, without added special tokens.
 
@@ -37,8 +35,9 @@ class TextEncoder:
     there, and the words are looked up in a bounded cache. Other tokenizers get the whole texts.
     """
 
-    definition: str
-    cache: dict[bytes, bytes] = field(default_factory=dict)
+    def __init__(self, definition: str) -> None:
+        self.definition = definition
+        self.cache: dict[bytes, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str) -> TextEncoder:
@@ -51,7 +50,7 @@ class TextEncoder:
         is_cut[offsets] = True
         if self._splits_at_words:
             gaps = np.flatnonzero((data[:-1] == SPACE) | (data[:-1] == ord("\n")))
-            is_cut[gaps[self._starts_word[data[gaps + 1]]]] = True
+            is_cut[gaps[self._starts_word[data[gaps + 1]] & ~is_cut[gaps + 1]]] = True
         cuts = np.flatnonzero(is_cut)
         parts = cut_bytes(data, cuts).dictionary_encode()
         encode = self._encode_words if self._splits_at_words else self._encode_texts
