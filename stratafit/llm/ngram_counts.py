@@ -133,7 +133,7 @@ class _GramReducer:
         counts, n_grams = records[length], len(keys)
         sent = np.zeros((shorter + 1 + N_CONTEXT_FIELDS, 2 * n_grams), np.int64)
         suffixes, contexts = sent[:, :n_grams], sent[:, n_grams:]
-        suffixes[:shorter], suffixes[shorter] = records[1:length], 1
+        suffixes[:shorter], suffixes[shorter] = records[1:length], counts > 0
         contexts[:shorter] = records[:shorter]
         contexts[shorter + 1 :] = counts, counts == 1, counts == 2, counts > 2
         return _pack(*_summed(row_hashes(sent[:shorter]), sent, shorter), self.store)
