@@ -100,13 +100,11 @@ def bounded_sample(rows: DataFrame, size: int, per: str | None = None) -> DataFr
     Rows are drawn by a hash of their content, so the sample does not depend on partitioning. A
     filter in the scan leaves about twice the sample to be ranked, however large the table is.
     """
-    drawn = rows.withColumns(
-        {
-            "stratum": F.col(per) if per else F.lit(0),
-            "draw": F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAW_RANGE)) / _DRAW_RANGE,
-        }
-    )
-    shares = drawn.groupBy("stratum").agg((2 * size / F.count("*")).alias("share"))
-    likely = join_lookup(drawn, shares, ["stratum"]).where("draw < share")
-    ranked = top_per_group(likely, ["stratum"], ["draw"], size, "place")
+    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAW_RANGE)) / _DRAW_RANGE
+    if per:
+        shares = rows.groupBy(per).agg((2 * size / F.count("*")).alias("share"))
+        likely = join_lookup(rows, shares, [per]).where(draw < F.col("share"))
+    else:
+        likely = rows.where(draw * rows.count() < 2 * size)
+    ranked = top_per_group(likely, [per] if per else [], [draw], size, "place")
     return ranked.select(*rows.columns, "place")
