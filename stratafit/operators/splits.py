@@ -50,6 +50,11 @@ class Resampling:
             largest[split.task] = max(largest[split.task], split.n_fit + split.n_test)
         return sum(largest.values())
 
+    @property
+    def n_features(self) -> int:
+        """The length of the ``features`` vectors, or 0 without rows."""
+        return (self.rows.select(F.size("features")).first() or [0])[0]
+
     @property
     def fit_sizes(self) -> dict[str, int]:
         """Per task, the most rows that one of its splits fits."""
@@ -222,6 +227,30 @@ def with_validation(
     return Resampling(joined.withColumn("roles", roles).select(*resampling.rows.columns), splits)
 
 
+def with_stage_samples(
+    resampling: Resampling, n_stages: int, percent: int, seed: int = DEFAULT_SEED
+) -> Resampling:
+    """Add to the ``roles`` of a single split one for each stage of a fit, after that split's own.
+
+    Stage n fits the first ``percent`` of the fit rows, rounded down, in the draw order ``stage<n>``.
+    """
+    order = f"concat('{seed}:stage', stage, ':', text_id)"
+    draws = F.expr(f"transform(sequence(1, {n_stages}), stage -> md5({order}))")
+    drawn = resampling.rows.withColumn("draws", F.when(F.col("roles")[0] == FIT, draws))
+    cutoffs = find_cutoffs(
+        drawn.select("task", F.posexplode("draws").alias("stage", "draw")),
+        lambda sizes: {group: [size * percent // 100] for group, size in sizes.items()},
+    )
+    keys = {
+        (task,): [cutoffs.keys.get((task, stage), [""])[0] for stage in range(n_stages)]
+        for task in resampling.fit_sizes
+    }
+    in_stage = f"if(draws[i - 1] <= cutoffs[i - 1], {FIT}, {UNUSED})"
+    roles = _roles(n_stages + 1, f"if(i = 0, roles[0], {in_stage})")
+    joined = _with_cutoffs(drawn, keys, "task string").withColumn("roles", roles)
+    return replace(resampling, rows=joined.select(*resampling.rows.columns))
+
+
 def _by_class(sizes: Sizes) -> dict[Group, dict[int, int]]:
     """Regroup sizes whose key ends in the class."""
     nested = defaultdict(dict)
