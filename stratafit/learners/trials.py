@@ -30,7 +30,6 @@ Setting = TypeVar("Setting")
 BLOCK_ROWS = 4096
 LEAST_ROWS_PER_CORE = 400
 EXAMPLE_BYTES = 512
-THRESHOLD_ROWS = 1000
 
 SCORES_SCHEMA = "trial int, tested boolean, text_id bigint, label int, score double"
 
@@ -109,18 +108,6 @@ def first_fit_rows(resampling: Resampling, n_rows: int) -> dict[str, Examples]:
     return {task: Examples.of(task, rows) for task, rows in by_task}
 
 
-def candidate_thresholds(resampling: Resampling, n_intervals: int) -> dict[str, np.ndarray]:
-    """Per task and feature, the lower ends of intervals that hold equal shares of the fit rows.
-
-    They are read off a fixed draw of rows, since a sketch would vary with the order of its merges.
-    """
-    shares = np.arange(n_intervals) / n_intervals
-    return {
-        task: np.quantile(rows.features, shares, axis=1).T
-        for task, rows in first_fit_rows(resampling, THRESHOLD_ROWS).items()
-    }
-
-
 def example_blocks(
     resampling: Resampling, state_bytes: int = 0, with_tests: bool = False
 ) -> Blocks[Examples]:
