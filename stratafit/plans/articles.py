@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratafit.execution import concurrently, fresh_folder, materialize, spread
 from stratafit.functions.columns import encode_label
@@ -13,8 +14,9 @@ from stratafit.operators.features import FEATURES, SUBJECTIVITY, TASKS
 from stratafit.operators.splits import train_rows
 from stratafit.sources.deliveries import pack_counts
 from stratafit.sources.schemas import COUNTS
-from stratafit.sources.tables import read_table, write_table
+from stratafit.sources.tables import is_committed, read_table, write_table
 
+PREPARED_EXAMPLES = "prepared_examples"
 PREVIEW_ROWS = 5
 SAMPLE_PERCENTS = (65, 70, 75, 85)
 PROFILED_FEATURES = ("txtcomplexity", "totalwordscount", *(f"{name}_norm" for name in COUNTS))
@@ -135,8 +137,15 @@ def prepared_rows(spark: SparkSession, data_dir: str, tasks: Sequence[str] = TAS
 
 
 def load_examples(spark: SparkSession, data_dir: str, tasks: Sequence[str] = TASKS) -> DataFrame:
+    """The :func:`stored_examples` of the articles, or those that a study left in the folder."""
+    if is_committed(spark, f"{data_dir}/{PREPARED_EXAMPLES}"):
+        return spark.read.parquet(f"{data_dir}/{PREPARED_EXAMPLES}").where(F.col("task").isin(*tasks))
+    return stored_examples(prepared_rows(spark, data_dir, tasks))
+
+
+def stored_examples(prepared: DataFrame) -> DataFrame:
     """Prepared rows with one ``features`` vector each, stored for the many scans of a fit."""
-    return materialize(spread(features.assemble(prepared_rows(spark, data_dir, tasks))))
+    return materialize(spread(features.assemble(prepared)))
 
 
 def _held_out(spark: SparkSession, data_dir: str, tasks: Sequence[str] = TASKS) -> DataFrame:
