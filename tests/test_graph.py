@@ -2,14 +2,18 @@ import itertools
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from stratafit.execution import local_table, materialize
 from stratafit.operators import coloring_search, graph
+from stratafit.operators.coloring_rules import Arcs, Imitation
+from stratafit.operators.coloring_search import Strategies, compare_strategies
 from stratafit.operators.graph import COLORS, Graph
 from stratafit.operators.joins import SaltedJoin
 from stratafit.operators.search import Budget
 from stratafit.plans import graphs as jobs
+from stratafit.sources.tables import read_table
 
 HUB = [(0, node) for node in range(1, 150)]
 CLIQUE = list(itertools.combinations(range(1, 10), 2))
@@ -80,26 +84,41 @@ def test_raw_links_are_coloured(spark, odd_dir):
     assert_no_node_can_improve(nodes, jobs.canonical_edges(spark, odd_dir).collect())
 
 
-def test_strategies_do_not_depend_on_blocks_or_checkpoints(hub_graph, monkeypatch):
+def test_strategies_do_not_depend_on_batches_or_joins(hub_graph, monkeypatch):
+    brief = Strategies([0, 20], shares=[0.3], budget=Budget(2), annealing_budget=Budget(3))
+
     def traces():
-        found = coloring_search.compare_strategies(hub_graph, [0, 20], budget=Budget(9))
-        return sorted(found.drop("run_time").collect())
+        return sorted(compare_strategies(hub_graph, brief).traces.drop("run_time").collect())
 
     usual = traces()
-    monkeypatch.setattr(coloring_search, "BLOCK_EDGES", 37)
-    monkeypatch.setattr(coloring_search, "ITERATIONS_PER_SAVE", 100)
+    monkeypatch.setattr(coloring_search, "BATCH_EDGES", 37)
+    monkeypatch.setattr(coloring_search, "MAX_BROADCAST_BYTES", 0)
     assert traces() == usual
 
 
-def test_every_strategy_improves_on_its_random_start(spark, odd_dir):
-    n_edges = jobs.canonical_edges(spark, odd_dir).count()
-    traces = jobs.coloring_strategy_comparison(spark, odd_dir).toPandas().sort_values("iteration")
-    runs = traces.groupby(["algorithm", "setting"])
-    assert Counter(name for name, _ in runs.groups) == {"RHC": 4, "SA": 3, "GA": 10, "MIMIC": 10}
+def test_mimic_depends_on_the_neighbour_that_tells_most():
+    colors = np.random.default_rng(0).integers(4, size=(9, 100), dtype=np.uint8)
+    colors[0], leaves = colors[5] ^ 1, np.arange(1, 9)
+    star = Arcs(np.arange(9), np.append(0 * leaves, leaves), np.append(leaves, 0 * leaves))
+    rules = [Imitation(np.arange(100), 1000 * salt, 50) for salt in range(400)]
+    drawn = [x.recolor(star.nodes, colors, x.notes(star, colors), star.nodes) for x in rules]
+    # In half of the forests, exactly one of leaf 5 and the centre is a root.
+    assert np.mean([(new[0] == new[5] ^ 1).all() for new in drawn]) == pytest.approx(0.5, abs=0.06)
+
+
+def test_every_run_beats_chance_and_writes_a_colouring_of_its_fitness(spark, tiny_dir, tmp_path):
+    brief = Strategies(budget=Budget(10), annealing_budget=Budget(14))
+    traces = jobs.coloring_strategy_comparison(spark, tiny_dir, str(tmp_path), brief).toPandas()
+    runs = traces.sort_values("iteration").groupby("coloring_id")
+    assert Counter(runs.algorithm.first()) == {"RHC": 4, "SA": 3, "GA": 10, "MIMIC": 10}
     for _, run in runs:
         assert run.iteration.tolist() == list(range(len(run)))
         assert run.fitness.is_monotonic_increasing and run.run_time.is_monotonic_increasing
         assert (np.diff(run.evaluations) > 0).all()
-    assert traces.fitness.between(0.6 * n_edges, n_edges).all()
-    gains = (runs.fitness.last() - runs.fitness.first()).groupby("algorithm").max()
-    assert (gains > 0).all()
+
+    read_table(spark, tiny_dir, "graph_edges").write.parquet(f"{tmp_path}/graph_edges.parquet")
+    recounted = jobs.coloring_scores(spark, str(tmp_path)).toPandas().set_index("coloring_id")
+    pd.testing.assert_series_equal(recounted.fitness.sort_index(), runs.fitness.last())
+    shares = recounted.fitness / (recounted.fitness + recounted.n_conflicts)
+    best = shares.groupby(runs.algorithm.first()).max()
+    assert shares.min() > 0.76 and best.min() > 0.8 and best[["RHC", "SA"]].min() > 0.92
