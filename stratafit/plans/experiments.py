@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.execution import fresh_folder, materialize
+from stratafit.functions.columns import encode_label
 from stratafit.learners.selection import held_out_scores, holdout_report, judge, mean_over_splits
 from stratafit.learners.trials import Fits, Learner, Trial
 from stratafit.operators import splits
@@ -72,6 +73,15 @@ def final_trials(
     return samples, trials
 
 
+def final_samples(examples: DataFrame, models: Sequence[FinalModel]) -> DataFrame:
+    """The examples that the one final model of each task is fitted on."""
+    percents = {model.task: model.sample_percent for model in models}
+    samples = splits.train_samples(examples, sorted(set(percents.values())))
+    fitted = samples.assignments("sample_percent").where("side = 'fit'")
+    own = fitted.where(fitted["sample_percent"] == encode_label("task", percents))
+    return own.select(*examples.columns)
+
+
 def fit_final(learner: Learner, examples: DataFrame, models: Sequence[FinalModel]) -> Fits:
     """Fit final models, and store their scores for both the report and the listing."""
     fits = learner(*final_trials(examples, models))
