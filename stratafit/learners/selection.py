@@ -171,6 +171,6 @@ def held_out_scores(fits: Fits, labels: Mapping[str, str]) -> DataFrame:
 def _ranged_counts(fits: Fits, rows_per_task: int) -> tuple[DataFrame, ValueRanges]:
     """Class counts per score, with score ranges unless every side is known to fit one task."""
     if all(max(t.split.n_fit, t.split.n_test) <= rows_per_task for t in fits.trials):
-        return score_counts(fits.scores.repartition(*_SIDE), _SIDE), ValueRanges()
+        return score_counts(fits.scores, _SIDE), ValueRanges()
     counts = materialize(score_counts(fits.scores, _SIDE))
     return counts, ValueRanges.of(counts, "score", rows_per_task)

@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratafit.execution import concurrently, fresh_folder, materialize, spread
+from stratafit.execution import concurrently, fresh_folder, spread
 from stratafit.learners.boosting import learn_boosted
 from stratafit.learners.knn import learn_neighbors
 from stratafit.learners.mlp import learn_networks
@@ -20,6 +20,7 @@ from stratafit.learners.tree_growth import learn_pruned_trees
 from stratafit.learners.trials import Fits, Learner
 from stratafit.operators.features import assemble, prepare
 from stratafit.plans import boosting, mlp, neighbors, svm, trees
+from stratafit.plans.articles import PREPARED_EXAMPLES
 from stratafit.plans.experiments import FinalModel, fit_final
 from stratafit.sources.tables import read_table, write_csv, write_once, write_table
 
@@ -89,18 +90,23 @@ def supervised_study(
     """Fit and judge the final model of every family and task, from raw articles to one report.
 
     Writes the ``rejected`` articles, each family's ``holdout_scores`` and the ``report`` as header
-    CSV. ``with_sweeps`` also writes each family's ``sweeps`` and learning curve. A later call with
-    the same ``output_dir`` skips the families and sweeps that have finished.
+    CSV. ``with_sweeps`` also writes each family's ``sweeps`` and learning curve. All of them read
+    the ``prepared_examples``, which are written first. A later call with the same ``output_dir``
+    skips whatever has finished.
     """
     output_dir = output_dir or fresh_folder(spark, "supervised_study")
-    prepared = prepare(read_table(spark, data_dir, "articles"))
-    write_table(prepared.rejected, f"{output_dir}/rejected")
-    examples = materialize(spread(assemble(prepared.rows)))
+
+    def prepare_once() -> DataFrame:
+        prepared = prepare(read_table(spark, data_dir, "articles"))
+        write_table(prepared.rejected, f"{output_dir}/rejected")
+        return spread(assemble(prepared.rows))
+
+    examples = write_once(spark, f"{output_dir}/{PREPARED_EXAMPLES}", prepare_once)
 
     def study(family: Family) -> DataFrame:
         folder = f"{output_dir}/{family.name}"
         for sweep in family.sweeps if with_sweeps else ():
-            _run_sweep(sweep, spark, data_dir, f"{folder}/sweeps/{sweep.__name__}")
+            _run_sweep(sweep, spark, output_dir, f"{folder}/sweeps/{sweep.__name__}")
         return write_once(spark, f"{folder}/report", partial(_judge, family, examples, folder))
 
     report = reduce(DataFrame.unionByName, concurrently(study, FAMILIES))
