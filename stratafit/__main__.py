@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from stratafit.catalog import JOBS
+from stratafit.catalog import JOBS, Job
 from stratafit.execution import scratch_scope
 from stratafit.session import build_session
 from stratafit.sources.tables import write_table
 from stratafit.streaming.files import Pace
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stratafit", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description, options = inspect.getdoc(job), inspect.signature(job).parameters
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -36,9 +36,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
-    job = JOBS[arguments.job]
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    arguments = build_parser(jobs).parse_args(argv)
+    job = jobs[arguments.job]
     options = inspect.signature(job).parameters
     given = {name: value for name, value in vars(arguments).items() if name in options}
     with scratch_scope():

@@ -1,9 +1,16 @@
 """The jobs that the command line offers, by name."""
 
+import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame
+
 from stratafit.plans import (
     articles,
     boosting,
     deliveries,
+    deployment,
     experiment_logs,
     feature_selection,
     graphs,
@@ -20,100 +27,48 @@ from stratafit.plans import (
 )
 from stratafit.streaming import ingestion, monitoring, scoring
 
-JOBS = {
-    job.__name__: job
-    for job in (
-        study.supervised_study,
-        articles.article_preview,
-        articles.article_labels,
-        articles.stratified_holdout,
-        articles.stratified_folds,
-        articles.repeated_splits,
-        articles.train_sample,
-        articles.prepare_features,
-        articles.standardize_features,
-        articles.minmax_scale_features,
-        articles.maxabs_scale_features,
-        articles.quantile_transform_features,
-        articles.class_profile_report,
-        articles.class_profile_approx,
-        deliveries.ingest_article_files,
-        deliveries.quarantine_article_lines,
-        deliveries.infer_file_schema,
-        deliveries.upsert_articles,
-        neighbors.knn_join,
-        neighbors.knn_join_approx,
-        neighbors.knn_classify,
-        neighbors.knn_holdout_report,
-        neighbors.knn_cross_validation,
-        neighbors.knn_grid_search,
-        neighbors.knn_learning_curve,
-        neighbors.knn_tune_and_report,
-        trees.tree_fit,
-        trees.tree_cross_validation,
-        trees.tree_pruning_sweep,
-        trees.tree_learning_curve,
-        trees.tree_holdout_scores,
-        boosting.boosting_holdout_scores,
-        boosting.boosting_stage_rate_sweep,
-        boosting.boosting_early_stop_sweep,
-        boosting.boosting_pruning_sweep,
-        boosting.boosting_multi_metric_search,
-        boosting.boosting_learning_curve,
-        svm.kernel_features,
-        svm.svm_holdout_scores,
-        svm.svm_poly_grid,
-        svm.svm_sigmoid_sweep,
-        svm.svm_rbf_cross_validation,
-        svm.svm_learning_curve,
-        mlp.mlp_holdout_scores,
-        mlp.mlp_architecture_sweep,
-        mlp.mlp_patience_sweep,
-        mlp.mlp_learning_curve,
-        optimizers.optimizer_comparison,
-        optimizers.network_hill_climb_restarts,
-        stored_models.stored_network_predict,
-        stored_models.network_population_loss,
-        stored_models.network_gradient_descent,
-        stored_models.stored_tree_predict,
-        stored_models.stored_tree_pruning_path,
-        score_logs.roc_auc,
-        score_logs.roc_auc_approx,
-        score_logs.accuracy_and_brier,
-        score_logs.confusion_matrix,
-        score_logs.classification_report,
-        score_logs.roc_curve,
-        score_logs.pr_curve,
-        score_logs.det_curve,
-        score_logs.model_leaderboard,
-        score_logs.calibrate_margins,
-        experiment_logs.mean_fold_scores,
-        experiment_logs.best_alpha_per_fold,
-        experiment_logs.grid_results_report,
-        experiment_logs.search_trace_report,
-        experiment_logs.loss_curves,
-        experiment_logs.search_run_summary,
-        graphs.canonical_edges,
-        graphs.node_degrees,
-        graphs.coloring_scores,
-        graphs.color_graph,
-        graphs.coloring_strategy_comparison,
-        feature_selection.select_features_local,
-        feature_selection.select_features_population,
-        reductions.pca_components,
-        reductions.pca_projection,
-        reductions.ica_projection,
-        reductions.factor_analysis,
-        reductions.random_projection,
-        reductions.kmeans_features,
-        reductions.gmm_features,
-        reductions.reducer_comparison,
-        reviews.review_keywords,
-        reviews.product_keywords,
-        reviews.review_keyword_study,
-        ingestion.stream_ingest_articles,
-        scoring.stream_score_articles,
-        monitoring.stream_daily_confusion,
-        monitoring.stream_sweep_leaders,
-    )
-}
+Job = Callable[..., DataFrame]
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' public functions that turn a session and ``data_dir`` into a DataFrame.
+
+    Those that take a list of ``tasks`` only load rows for the jobs.
+    """
+
+    def is_job(function: Callable) -> bool:
+        signature = inspect.signature(function)
+        names = list(signature.parameters)
+        takes_a_folder = names[:2] == ["spark", "data_dir"] and "tasks" not in names
+        return takes_a_folder and signature.return_annotation == "DataFrame"
+
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and is_job(function)
+    }
+
+
+JOBS = jobs_in(
+    study,
+    deployment,
+    articles,
+    deliveries,
+    neighbors,
+    trees,
+    boosting,
+    svm,
+    mlp,
+    optimizers,
+    stored_models,
+    score_logs,
+    experiment_logs,
+    graphs,
+    feature_selection,
+    reductions,
+    reviews,
+    ingestion,
+    scoring,
+    monitoring,
+)
