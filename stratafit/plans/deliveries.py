@@ -15,14 +15,14 @@ def ingest_article_files(
 ) -> DataFrame:
     """Every loadable line of the delivered files as a typed article.
 
-    Keeps the files as delivered under ``landing`` and loads them from there. Writes the typed
+    Keeps the files as delivered under ``landing`` and loads all that lie there. Writes the typed
     ``articles``, and sets ``rejected_files`` and ``rejected_lines`` aside with their reasons.
     """
     output_dir = output_dir or fresh_folder(spark, "ingest_article_files")
     deliveries.land_files(_delivered(spark, data_dir), f"{output_dir}/landing")
     files = deliveries.read_landed_files(spark, f"{output_dir}/landing")
-    write_table(deliveries.rejected_files(files), f"{output_dir}/rejected_files")
-    with cached(deliveries.check_lines(files)) as lines:
+    with cached(files), cached(deliveries.check_lines(files)) as lines:
+        write_table(deliveries.rejected_files(files), f"{output_dir}/rejected_files")
         write_table(deliveries.rejected_lines(lines), f"{output_dir}/rejected_lines")
         articles = write_table(deliveries.accepted_articles(lines), f"{output_dir}/articles")
     return deliveries.pack_counts(articles)
