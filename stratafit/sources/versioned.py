@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import re
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 
@@ -15,6 +17,7 @@ from stratafit.sources.tables import is_committed, list_paths, write_table
 
 DEFAULT_PARTS = 16
 MAX_PARTS = 100_000
+MAX_DELTAS = 32
 VERSIONS_KEPT_FOR_READERS = 3
 
 
@@ -42,59 +45,76 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass
 class VersionedTable:
-    """Rows stored as ``path/version=N/part=P``, where ``part`` is a function of the row's key.
+    """Rows stored as ``path/version=N/whole=W/part=P``, where ``part`` follows from a row's key.
 
-    A change writes the parts it touches into a new version and leaves the others alone. Readers
-    take each part from its last committed version, so they see all of a change or none of it. A
-    stream numbers versions by its batch ids, so that a replayed batch is not applied twice.
+    A change is appended as a delta to the parts it touches, so it writes in proportion to itself.
+    Only a part that has ``max_deltas`` is written whole again. Readers apply ``merge``, which leaves
+    one row per key, to each part's last whole version and the deltas after it. They take committed
+    versions only, and so see all of a change or none of it. A stream numbers versions by its batch
+    ids, so that a replayed batch is not applied twice.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     part: Column
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    max_deltas: int = MAX_DELTAS
     _own_versions: list[int] = field(default_factory=list, init=False)
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all parts or only of those named."""
-        folders = [
-            f"{self.path}/version={version}/part={part}"
-            for part, version in self._current_versions().items()
-            if parts is None or part in parts
-        ]
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def upsert(
-        self, changes: DataFrame, version: int, merge: Callable[[DataFrame], DataFrame]
-    ) -> set[str]:
-        """Add ``changes``, let ``merge`` leave one row per key, and return the touched parts."""
+        chains = [chain for part, chain in self._chains().items() if parts is None or part in parts]
+        rows = self.spark.read.schema(self.schema).parquet(*itertools.chain(*chains))
+        return self.merge(rows) if any(len(chain) > 1 for chain in chains) else rows
+
+    def upsert(self, changes: DataFrame, version: int) -> set[str]:
+        """Add ``changes``, and return the parts that they touch."""
         with cached(changes):
-            parts = changes.select(self.part.cast("string")).distinct()
-            touched = {part for (part,) in collect_bounded(parts, MAX_PARTS, "table parts")}
+            parts = changes.select(self._part_name()).distinct()
+            found = collect_bounded(parts, MAX_PARTS, "table parts")
+            touched, chains = {name for (name,) in found}, self._chains()
+            whole = [name for name in touched if not 0 < len(chains[name]) <= self.max_deltas]
             if touched:
-                self.replace_parts(merge(self.read(touched).unionByName(changes)), version)
+                self._write(self.merge(self.read(whole).unionByName(changes)), version, whole)
         return touched
 
     def replace_parts(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole content of the parts they fall in."""
+        self._write(rows, version, None)
+
+    def _write(self, rows: DataFrame, version: int, whole_parts: list[str] | None) -> None:
         folder = f"{self.path}/version={version}"
         if not is_committed(self.spark, folder):
-            parted = rows.withColumn("part", self.part).hint("rebalance", "part")
-            parted.write.parquet(folder, mode="overwrite", partitionBy="part")
+            part = self._part_name()
+            whole = F.lit(True) if whole_parts is None else part.isin(whole_parts)
+            parted = rows.withColumns({"whole": whole, "part": part}).hint("rebalance", "part")
+            parted.write.parquet(folder, mode="overwrite", partitionBy=["whole", "part"])
             self._own_versions.append(version)
             self._remove_superseded()
 
-    def _current_versions(self) -> dict[str, int]:
-        committed = set(committed_versions(self.spark, self.path))
-        folders = list_paths(self.spark, f"{self.path}/version=*/part=*")
-        named = (re.search(r"version=(\d+)/part=([^/]+)$", folder) for folder in folders)
-        stored = sorted((int(match[1]), match[2]) for match in named)
-        return {part: version for version, part in stored if version in committed}
+    def _part_name(self) -> Column:
+        return F.coalesce(self.part.cast("string"), F.lit("none"))
+
+    def _chains(self) -> dict[str, list[str]]:
+        """For each part, the folders of its last whole version and of the deltas since."""
+        committed, chains = set(committed_versions(self.spark, self.path)), defaultdict(list)
+        folders = list_paths(self.spark, f"{self.path}/version=*/whole=*/part=*")
+        for version, whole, part, folder in sorted((*_fields(x), x) for x in folders):
+            if version in committed:
+                chains[part] = [folder] if whole else [*chains[part], folder]
+        return chains
 
     def _remove_superseded(self) -> None:
         """Remove old versions that this object wrote and that supply no current part."""
         if old := set(self._own_versions[:-VERSIONS_KEPT_FOR_READERS]):
-            for version in old - set(self._current_versions().values()):
+            in_use = {_fields(folder)[0] for chain in self._chains().values() for folder in chain}
+            for version in old - in_use:
                 file_system, folder = hadoop_path(self.spark, f"{self.path}/version={version}")
                 file_system.delete(folder, True)
                 self._own_versions.remove(version)
+
+
+def _fields(folder: str) -> tuple[int, bool, str]:
+    version, whole, part = re.search(r"version=(\d+)/whole=(\w+)/part=([^/]+)$", folder).groups()
+    return int(version), whole == "true", part

@@ -23,14 +23,14 @@ def stream_ingest_articles(
 
     Versions are ordered by when they were sent, so a late file is counted but replaces nothing
     newer. Each batch's ``rejected_files`` and ``rejected_lines`` get a folder of their own, which
-    a replay rewrites. A batch rewrites the parts of the table that it touches, so give a large
-    table many parts, and keep their number for its life.
+    a replay rewrites. A batch appends to the ``n_parts`` parts of the table, which are compacted
+    now and then; keep their number for the table's life.
     """
     output_dir = output_dir or fresh_folder(spark, "stream_ingest_articles")
     files = read_stream(spark, data_dir, "article_files", pace)
     schema = _versions(deliveries.check_lines(files)).schema
     part = hash_part("text_id", n_parts)
-    table = VersionedTable(spark, f"{output_dir}/articles", schema, part)
+    table = VersionedTable(spark, f"{output_dir}/articles", schema, part, deliveries.latest_versions)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch)
@@ -39,7 +39,7 @@ def stream_ingest_articles(
         with cached(deliveries.check_lines(batch)) as lines:
             rejected = deliveries.rejected_lines(lines)
             write_table(rejected, f"{output_dir}/rejected_lines/batch={batch_id}")
-            table.upsert(_versions(lines), batch_id, deliveries.latest_versions)
+            table.upsert(_versions(lines), batch_id)
 
     run_stream(files.writeStream.foreachBatch(load), output_dir, pace)
     latest = table.read().select(*deliveries.ARTICLE_COLUMNS, "file_id", "line_no", "n_versions")

@@ -20,7 +20,7 @@ def stream_daily_confusion(
     """Keep each model's confusion counts and accuracy per day in ``daily``, and return them.
 
     A score counts once however often or late it is delivered. That rules out a watermark, so the
-    state holds the id of every counted score. A batch rewrites only the days it touches.
+    state holds the id of every counted score. A batch appends only its own counts.
     """
     output_dir = output_dir or fresh_folder(spark, "stream_daily_confusion")
     scores = (
@@ -30,10 +30,10 @@ def stream_daily_confusion(
         .dropDuplicates(["score_id"])
     )
     schema = _count_days(scores).schema
-    table = VersionedTable(spark, f"{output_dir}/daily", schema, F.col("score_date"))
+    table = VersionedTable(spark, f"{output_dir}/daily", schema, F.col("score_date"), _sum_days)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(_count_days(batch), batch_id, _sum_days)
+        table.upsert(_count_days(batch), batch_id)
 
     run_stream(scores.writeStream.foreachBatch(add), output_dir, pace)
     return table.read()
@@ -49,17 +49,20 @@ def stream_sweep_leaders(
     """Keep each sweep's best setting in ``leaders``, and return that table.
 
     ``results`` holds the latest result of every fit: a rerun replaces the earlier one, and a late
-    row never replaces a newer one. A batch rewrites only those of the ``n_parts`` it touches.
+    row never replaces a newer one. A batch appends its results, and rewrites the leaders of those
+    of the ``n_parts`` that it touches.
     """
     output_dir = output_dir or fresh_folder(spark, "stream_sweep_leaders")
     log = logs.with_settings(read_stream(spark, data_dir, "fold_scores", pace))
     latest, part = logs.latest_results(log), hash_part("sweep_id", n_parts)
-    results = VersionedTable(spark, f"{output_dir}/results", latest.schema, part)
+    results = VersionedTable(
+        spark, f"{output_dir}/results", latest.schema, part, merge=logs.latest_results
+    )
     schema = logs.sweep_leaders(latest).schema
     leaders = VersionedTable(spark, f"{output_dir}/leaders", schema, part)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        touched = results.upsert(logs.latest_results(batch), batch_id, logs.latest_results)
+        touched = results.upsert(logs.latest_results(batch), batch_id)
         leaders.replace_parts(logs.sweep_leaders(results.read(touched)), batch_id)
 
     run_stream(log.writeStream.foreachBatch(add), output_dir, pace)
