@@ -1,5 +1,8 @@
 """The model jobs from raw articles to their results, judged by held-out accuracy."""
 
+import hashlib
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import numpy as np
@@ -7,19 +10,45 @@ import pandas as pd
 import pytest
 
 from stratafit.catalog import JOBS
-from stratafit.functions.arrays import log_loss
+from stratafit.functions.arrays import log_loss, sigmoid
+from stratafit.learners.selection import held_out_scores, trials_of
 from stratafit.learners.stored import load_networks
-from stratafit.plans import optimizers, study
+from stratafit.learners.svm import learn_machines
+from stratafit.operators.features import FEATURES
+from stratafit.operators.splits import stratified_folds
+from stratafit.plans import optimizers, study, svm
+from stratafit.plans.articles import load_examples
 from stratafit.plans.articles_sql import FEATURE_LIST, PREPARED_TABLES
+from stratafit.plans.deliveries_sql import LATEST_DELIVERED_ARTICLES
 from tests.builders import pairwise_auc
 from tests.comparison import run_sql
 
 pytestmark = pytest.mark.slow
 
+LEAST_AUC = {"tree": 0.6, "boosting": 0.8, "svm": 0.75, "mlp": 0.8}
+HOLDOUT_JOBS = [f"{family}_holdout_scores" for family in LEAST_AUC]
 
-@pytest.fixture
-def run(spark, small_dir, tmp_path):
-    return lambda job: JOBS[job](spark, small_dir, str(tmp_path)).toPandas()
+
+@pytest.fixture(scope="module")
+def outputs(tmp_path_factory):
+    """Each job writes to the folder of its name in here."""
+    return tmp_path_factory.mktemp("jobs")
+
+
+@pytest.fixture(scope="module")
+def run(request, spark, small_dir, outputs):
+    """Gives a job's result. A fit mostly waits for short scans, so several run side by side."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    marked = [job for test in tests for mark in test.iter_markers("jobs") for job in mark.args]
+    listed = [test.callspec.params["job"] for test in tests if "job" in test.fixturenames]
+
+    def compute(job):
+        return JOBS[job](spark, small_dir, str(outputs / job)).toPandas()
+
+    pool = ThreadPoolExecutor(5)
+    results = {job: pool.submit(compute, job) for job in dict.fromkeys(listed + marked)}
+    yield lambda job: results[job].result()
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +63,17 @@ def subjectivity(small_dir):
     return run_sql(sql, small_dir).to_pandas()
 
 
+def drawn_first(rows, order, count):
+    keys = [hashlib.md5(f"42:{order}:{text_id}".encode()).hexdigest() for text_id in rows.text_id]
+    return np.argsort(keys)[:count]
+
+
+@pytest.fixture(scope="module")
+def sample(subjectivity):
+    train = subjectivity.query("split == 'train'")
+    return train.iloc[drawn_first(train, "sample", round(len(train) * 70 / 100))]
+
+
 def loss_and_accuracy(rows, weights, architecture=optimizers.NETWORK):
     logits = architecture.logits(np.array([weights]), np.stack(rows.features).T)[0]
     train, targets = rows.split == "train", rows.target.to_numpy()
@@ -56,16 +96,17 @@ def loss_and_accuracy(rows, weights, architecture=optimizers.NETWORK):
     ],
 )
 def test_sweeps_learn_and_write_the_fits_behind_their_means(
-    run, tmp_path, job, n_settings, least_auc
+    run, outputs, job, n_settings, least_auc
 ):
     means = run(job)
-    fits = pd.read_parquet(tmp_path / ("folds" if "n_folds" in means else "splits"))
+    fits = pd.read_parquet(outputs / job / ("folds" if "n_folds" in means else "splits"))
     assert (len(means), len(fits)) == (n_settings, 5 * n_settings)
     assert means.test_auc.mean() == pytest.approx(fits.test_auc.mean())
     assert means.test_auc.min() >= least_auc
     assert means.train_auc.mean() > means.test_auc.mean()
 
 
+@pytest.mark.jobs("boosting_pruning_sweep")
 def test_pruning_boosted_trees_ends_in_a_weaker_model(run):
     means = run("boosting_pruning_sweep").set_index("step").sort_index()
     assert means.alpha.to_numpy() == pytest.approx(np.linspace(0, 0.05, 100))
@@ -73,14 +114,16 @@ def test_pruning_boosted_trees_ends_in_a_weaker_model(run):
     assert means.train_auc[99] < means.train_auc[0]
 
 
-def test_the_grid_search_stores_both_metrics_of_every_split(run, tmp_path):
+@pytest.mark.jobs("boosting_multi_metric_search")
+def test_the_grid_search_stores_both_metrics_of_every_split(run, outputs):
     means = run("boosting_multi_metric_search")
-    stored = pd.concat(map(pd.read_csv, tmp_path.glob("results/*.csv")))
+    stored = pd.concat(map(pd.read_csv, outputs.glob("boosting_multi_metric_search/results/*.csv")))
     assert means.mean_test_roc.min() >= 0.8 and means.mean_test_loss.between(-0.2, 0).all()
     per_split = stored.filter(regex="split._test_loss").mean(axis=1)
     assert per_split.tolist() == pytest.approx(stored.mean_test_loss.tolist())
 
 
+@pytest.mark.jobs("tree_fit")
 def test_full_trees_overfit_and_pruning_helps(spark, small_dir, run, subjectivity):
     roots = run("tree_fit").query("node_id == 0").set_index("task")
     assert roots.n_pos["subjectivity"] == subjectivity.query("split == 'train'").target.sum()
@@ -91,12 +134,10 @@ def test_full_trees_overfit_and_pruning_helps(spark, small_dir, run, subjectivit
     assert len(best) == 10 and best.test_auc.mean() > full.test_auc.mean() + 0.03
 
 
-@pytest.mark.parametrize(
-    ("family", "least_auc"), [("tree", 0.6), ("boosting", 0.8), ("svm", 0.75), ("mlp", 0.8)]
-)
-def test_holdout_scores_agree_with_their_report(run, tmp_path, family, least_auc):
-    scores = run(f"{family}_holdout_scores")
-    (report,) = map(pd.read_csv, tmp_path.glob("report/*.csv"))
+@pytest.mark.parametrize(("family", "job"), list(zip(LEAST_AUC, HOLDOUT_JOBS)))
+def test_holdout_scores_agree_with_their_report(run, outputs, family, job):
+    scores, least_auc = run(job), LEAST_AUC[family]
+    (report,) = map(pd.read_csv, outputs.glob(f"{job}/report/*.csv"))
     for auc, rows in scores.merge(report).groupby("holdout_auc"):
         decision = rows.margin if family == "svm" else rows.score - 0.5
         assert least_auc <= auc == pytest.approx(pairwise_auc(rows.target, decision))
@@ -107,11 +148,106 @@ def test_holdout_scores_agree_with_their_report(run, tmp_path, family, least_auc
         )
 
 
-def test_the_study_reports_its_scores_and_resumes(spark, small_dir, run, tmp_path, monkeypatch):
-    report = run("supervised_study")
+@pytest.mark.jobs("svm_holdout_scores")
+def test_svm_scores_follow_the_curve_of_the_out_of_fold_margins(spark, small_dir, run, sample):
+    examples = load_examples(spark, small_dir, ["subjectivity"])
+    sampled = examples.where(examples.text_id.isin(sample.text_id.tolist()))
+    folds = stratified_folds(sampled, order="calibration")
+    margins = held_out_scores(learn_machines(folds, trials_of(folds, svm.CHOSEN)), {}).toPandas()
+    n_neg, n_pos = np.bincount(margins.target)
+    soft = np.where(margins.target, (n_pos + 1) / (n_pos + 2), 1 / (n_neg + 2))
+    design, curve = np.column_stack([margins.score, np.ones(len(margins))]), np.zeros(2)
+    for _ in range(300):
+        chances = sigmoid(design @ curve)
+        bend = design.T * chances * (1 - chances) @ design
+        curve += 0.2 * np.linalg.solve(bend, design.T @ (soft - chances))
+    scores = run("svm_holdout_scores").query("task == 'subjectivity'")
+    assert scores.score.tolist() == pytest.approx(sigmoid(np.polyval(curve, scores.margin)), abs=1e-4)
+
+
+def test_radial_machines_take_gamma_from_each_folds_own_rows(spark, small_dir, subjectivity):
+    folds = JOBS["svm_rbf_cross_validation"](spark, small_dir).toPandas()
+    assert len(folds) == 10 and folds.groupby("task").test_auc.mean().min() >= 0.6
+    train = subjectivity.query("split == 'train'")
+    for row in folds.query("task == 'subjectivity'").itertuples():
+        fitted = np.stack(train.features[train.fold != row.fold])
+        assert (row.n_fit, row.n_test) == (len(fitted), len(train) - len(fitted))
+        assert row.gamma == pytest.approx(1 / (41 * fitted.var()))
+        assert row.fold_label == f"Fold #{row.fold}"
+
+
+@pytest.mark.jobs("boosting_fit")
+def test_the_boosted_nodes_can_be_recounted_stage_by_stage(run, sample):
+    features, targets = np.stack(sample.features), sample.target.to_numpy()
+    margins = np.full(len(sample), np.log(targets.mean() / (1 - targets.mean())))
+    gained = possible = 0
+    for stage, tree in run("boosting_fit").set_index("node_id").groupby("stage"):
+        chances, pending = sigmoid(margins), [(0, np.arange(len(sample)))]
+        used = drawn_first(sample, f"stage{stage}", len(sample) * 40 // 100)
+        for node_id, reaching in pending:
+            node, rows = tree.loc[node_id], np.intersect1d(reaching, used)
+            residuals = (targets - chances)[rows]
+            assert node.n_rows == len(rows) > 0
+            if pd.isna(node.feature):
+                curvature = (chances * (1 - chances))[rows].sum()
+                assert node.value == pytest.approx(residuals.sum() / curvature)
+                margins[reaching] += 0.05 * node.value
+                continue
+            values = features[:, FEATURES.index(node.feature)]
+            left = values[rows] <= np.append(node.threshold, np.unique(values[rows])[:-1])[:, None]
+            gains = (left @ (residuals - residuals.mean())) ** 2 / left.var(axis=1) / len(rows)
+            gained, possible = gained + gains[0], possible + gains.max()
+            goes_left = values[reaching] <= node.threshold
+            pending += [(node.left_id, reaching[goes_left]), (node.right_id, reaching[~goes_left])]
+        assert len(pending) == len(tree)
+    assert stage == 200 and gained >= 0.9 * possible
+
+
+@pytest.mark.jobs("mlp_fit", "mlp_holdout_scores")
+def test_the_stored_final_network_scores_as_it_was_trained(spark, small_dir, run, outputs, tmp_path):
+    curve = run("mlp_fit").sort_values("epoch")
+    assert curve.epoch.tolist() == list(range(1, len(curve) + 1)) and curve.weights.count() == 1
+    assert (curve.loss.cummin().shift() - curve.loss >= 1e-4).tolist()[-31:] == [True] + [False] * 30
+    shutil.copytree(outputs / "mlp_fit/networks", tmp_path / "networks.parquet")
+    spark.read.parquet(f"{small_dir}/articles.parquet").write.parquet(f"{tmp_path}/articles.parquet")
+    stored = JOBS["stored_network_predict"](spark, str(tmp_path)).toPandas()
+    both = run("mlp_holdout_scores").query("task == 'complexity'").merge(stored, on="text_id")
+    assert curve.holdout_auc.iloc[-1] == pytest.approx(pairwise_auc(both.target, both.score_y))
+
+
+@pytest.mark.jobs("supervised_study", *HOLDOUT_JOBS)
+def test_the_study_fits_the_models_of_each_familys_own_job(run, outputs):
+    run("supervised_study")
+    for family, job in zip(LEAST_AUC, HOLDOUT_JOBS):
+        alone = run(job).query("sample_percent == 65") if family == "tree" else run(job)
+        written = pd.read_parquet(outputs / "supervised_study" / family / "holdout_scores")
+        both = written.merge(alone, on=["task", "text_id"], how="outer")
+        assert both.score_x.tolist() == pytest.approx(both.score_y.tolist(), abs=1e-6), family
+
+
+@pytest.mark.jobs("score_delivered_articles")
+def test_deliveries_are_scored_from_the_saved_models_alone(spark, small_dir, run, outputs, tmp_path):
+    job, key = "score_delivered_articles", ["task", "family", "text_id"]
+    scores = run(job).sort_values(key, ignore_index=True)
+    delivered = run_sql(LATEST_DELIVERED_ARTICLES, small_dir).to_pandas()
+    assert len(scores) == 10 * len(delivered)
+    assert (scores.score.isna() == (scores.status == "incomplete")).all()
+    labelled = scores.dropna().merge(delivered.query("label in ('subjective', 'objective')"))
+    for family, rows in labelled.query("task == 'subjectivity'").groupby("family"):
+        assert pairwise_auc(rows.label == "subjective", rows.score) >= LEAST_AUC.get(family, 0.6)
+
+    files = spark.read.parquet(f"{small_dir}/article_files.parquet")
+    files.write.parquet(f"{tmp_path}/article_files.parquet")
+    again = JOBS[job](spark, str(tmp_path), str(outputs / job)).toPandas()
+    pd.testing.assert_frame_equal(again.sort_values(key, ignore_index=True), scores)
+
+
+@pytest.mark.jobs("supervised_study")
+def test_the_study_reports_its_scores_and_resumes(spark, small_dir, run, outputs, monkeypatch):
+    report, folder = run("supervised_study"), outputs / "supervised_study"
     assert len(report) == 10 and report.holdout_auc.min() >= 0.6
     for row in report.itertuples():
-        written = pd.read_parquet(tmp_path / row.family / "holdout_scores")
+        written = pd.read_parquet(folder / row.family / "holdout_scores")
         scores = written[written.task == row.task]
         ranking = scores.margin if row.family == "svm" else scores.score
         assert row.holdout_auc == pytest.approx(pairwise_auc(scores.target, ranking))
@@ -119,37 +255,44 @@ def test_the_study_reports_its_scores_and_resumes(spark, small_dir, run, tmp_pat
     unable_to_fit = [replace(family, learner=None, sweeps=()) for family in study.FAMILIES]
     unable_to_fit[0] = replace(unable_to_fit[0], sweeps=study.FAMILIES[0].sweeps[::2])
     monkeypatch.setattr(study, "FAMILIES", unable_to_fit)
-    resumed = study.supervised_study(spark, small_dir, str(tmp_path), with_sweeps=True)
+    resumed = study.supervised_study(spark, small_dir, str(folder), with_sweeps=True)
     pd.testing.assert_frame_equal(resumed.toPandas(), report)
-    assert len(pd.read_parquet(tmp_path / "tree/sweeps/tree_cross_validation/result")) == 10
-    assert len(pd.read_parquet(tmp_path / "tree/sweeps/tree_learning_curve/splits")) == 90
+    assert len(pd.read_parquet(folder / "tree/sweeps/tree_cross_validation/result")) == 10
+    assert len(pd.read_parquet(folder / "tree/sweeps/tree_learning_curve/splits")) == 90
 
 
+@pytest.mark.jobs("optimizer_comparison")
 def test_optimisers_write_weights_that_reproduce_their_figures(
-    run, tmp_path, subjectivity, monkeypatch
+    spark, small_dir, run, outputs, subjectivity, monkeypatch
 ):
+    folder = outputs / "optimizer_comparison"
     curves = run("optimizer_comparison").sort_values(["algorithm", "iteration"], ignore_index=True)
     for algorithm, curve in curves.groupby("algorithm"):
-        (weights,) = pd.read_parquet(tmp_path / "runs" / algorithm).weights
+        (weights,) = pd.read_parquet(folder / "runs" / algorithm).weights
         assert curve.iteration.tolist() == list(range(1000))
         assert curve.loss.is_monotonic_decreasing or algorithm == "SA"
         last = tuple(curve[["loss", "holdout_accuracy"]].iloc[-1])
         assert last == pytest.approx(loss_and_accuracy(subjectivity, weights))
     monkeypatch.setattr(optimizers, "OPTIMIZERS", dict.fromkeys(optimizers.OPTIMIZERS))
-    assert set(run("optimizer_comparison").run_time) == set(curves.run_time)
+    resumed = optimizers.optimizer_comparison(spark, small_dir, str(folder)).toPandas()
+    assert set(resumed.run_time) == set(curves.run_time)
 
 
-def test_more_restarts_never_hurt(run, subjectivity):
+@pytest.mark.jobs("network_hill_climb_restarts")
+def test_more_restarts_never_hurt(run, outputs, subjectivity):
     runs = run("network_hill_climb_restarts").sort_values("restarts")
+    times = pd.read_parquet(outputs / "network_hill_climb_restarts/runs").sort_values("restarts")
+    assert times.run_time.is_monotonic_increasing and times.run_time.min() > times.run_time.max() / 99
     assert runs.loss.is_monotonic_decreasing and (runs.loss < runs.start_loss).all()
     for row in runs.itertuples():
         expected = loss_and_accuracy(subjectivity, row.weights)
         assert (row.loss, row.holdout_accuracy) == pytest.approx(expected)
 
 
-def test_descended_networks_are_stored_like_the_originals(spark, run, tmp_path, subjectivity):
+@pytest.mark.jobs("network_gradient_descent")
+def test_descended_networks_are_stored_like_the_originals(spark, run, outputs, subjectivity):
     curves = run("network_gradient_descent").sort_values("iteration").groupby("network_id")
-    for network in load_networks(spark.read.parquet(f"{tmp_path}/networks")):
+    for network in load_networks(spark.read.parquet(f"{outputs}/network_gradient_descent/networks")):
         features = np.stack(subjectivity.features)
         features[:, -3] = (subjectivity.totalwordscount - network.word_center) / network.word_spread
         rows = subjectivity.assign(features=list(features))
@@ -160,10 +303,10 @@ def test_descended_networks_are_stored_like_the_originals(spark, run, tmp_path,
 
 
 @pytest.mark.parametrize("job", ["select_features_local", "select_features_population"])
-def test_a_selected_subset_has_the_fitness_that_brute_force_finds(run, tmp_path, subjectivity, job):
+def test_a_selected_subset_has_the_fitness_that_brute_force_finds(run, outputs, subjectivity, job):
     traces = run(job).sort_values("iteration").groupby("algorithm")
     fitted, tested = subjectivity.query("fold > 1"), subjectivity.query("fold == 1")
-    for best in pd.read_parquet(tmp_path / "best_features").itertuples():
+    for best in pd.read_parquet(outputs / job / "best_features").itertuples():
         trace = traces.get_group(best.algorithm)
         mask = np.array(list(trace["mask"].iloc[-1])) == "1"
         a, b = (np.stack(rows.features)[:, mask] for rows in (tested, fitted))
