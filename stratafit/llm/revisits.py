@@ -55,6 +55,7 @@ def resolve_revisits(captures: DataFrame, period: str = "hour") -> DataFrame:
     responses count once, and repeated revisits each get their row. Other columns are ignored.
 
     A much-fetched URL is searched one ``period`` of time per task, and salted in the joins.
+    ``captures`` is read twice, so that the payloads need only one shuffle and no stored copy.
     """
     located = captures.select(
         "record_id",
@@ -68,15 +69,17 @@ def resolve_revisits(captures: DataFrame, period: str = "hour") -> DataFrame:
         ((F.col("type") == "response") & (F.col("status") == 200)).alias("is_full"),
         ((F.col("type") == "revisit") & _is_not_modified()).alias("is_revisit"),
     )
-    numbered = located.withColumn("capture", F.monotonically_increasing_id())
-    stored = materialize(numbered.where("is_full OR is_revisit"))
-    revisits = stored.where("is_revisit").drop("payload")
-    instant = ["canonical_url", "captured_at"]
+    hashes = (F.xxhash64("record_id", "url", "captured_at"), F.xxhash64("headers", "payload"))
+    keyed = located.withColumn("capture", F.concat_ws("/", *hashes))
+    stored = materialize(keyed.drop("payload"))
+    revisits, instant = stored.where("is_revisit"), ["canonical_url", "captured_at"]
     join = SaltedJoin.for_key(revisits, "canonical_url")
     paired = materialize(join(revisits, _latest_earlier(stored, period), instant, "left"))
-    fields = ("record_id", "captured_at", "headers", "etag", "digest", "payload")
-    originals = stored.where("is_full").select(
-        F.col("capture").alias("source"), F.struct(*fields).alias("original")
+    original = F.struct("record_id", "captured_at", "headers", "etag", "digest", "payload")
+    originals = (
+        keyed.where("is_full")
+        .groupBy(F.col("capture").alias("source"))
+        .agg(F.max(original).alias("original"))
     )
     # A revisit without a source looks for itself among the responses, so that null is no hot key.
     paired = paired.withColumn("source", F.coalesce("source", "capture"))
@@ -106,7 +109,8 @@ def _latest_earlier(stored: DataFrame, period: str) -> DataFrame:
     """
     response = F.when(F.col("is_full"), F.struct("captured_at", "record_id", "capture"))
     instants = materialize(
-        stored.dropna(subset=["canonical_url", "captured_at"])
+        stored.where("is_full OR is_revisit")
+        .dropna(subset=["canonical_url", "captured_at"])
         .groupBy("canonical_url", "captured_at")
         .agg(F.max(response).alias("response"), F.bool_or("is_revisit").alias("is_revisit"))
         .withColumn("period", F.date_trunc(period, "captured_at"))
