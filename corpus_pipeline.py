@@ -40,7 +40,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose five-word shingles are at least 80 % alike.
 
-    That is the one with the smallest id, once even if its row repeats. Rows without words or id stay.
+    It has the smallest id, and stays once even if its row repeats. Rows without words or id stay.
     """
     return drop_near_duplicates(docs, JaccardJoin(shingle_words=5, threshold=0.8))
 

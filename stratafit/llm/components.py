@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _tangled_nodes(edges: DataFrame) -> DataFrame:
-    """The nodes that are neither the centre nor a leaf of a star, with their ``least`` neighbour."""
+    """The nodes that are neither centre nor leaf of a star, with their ``least`` neighbour."""
     ends = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
     nodes = ends.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree"))
     return nodes.where("least < node AND degree > 1").select("node", "least")

@@ -169,7 +169,7 @@ def _blocks(sketches: DataFrame, classes: DataFrame) -> DataFrame:
     """The classes that may link with another, each with the ``blocks`` in which it may do so.
 
     The block of a prefix token is the first class that holds it, so near copies meet in a few
-    blocks, not in one per token. A class leaves out as many of its commonest tokens as it can spare.
+    blocks, not in one per token. The tokens that a class has to spare are its commonest.
     """
     standing = join_lookup(sketches.select("row", "prefix"), classes.select("row"), ["row"])
     prints = standing.select("row", F.explode("prefix").alias("fingerprint"))

@@ -1,4 +1,4 @@
-"""The corpus jobs. Each applies one operator to a whole table in ``data_dir``, and reports on it."""
+"""The corpus jobs. Each applies one operator to a whole table in ``data_dir``."""
 
 from __future__ import annotations
 
@@ -28,7 +28,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeated_passages(_texts(spark, data_dir), min_words=50)
     spaced = F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x09-\x0D]", " ")
     kept_words = F.array_join(F.array_remove(F.split(spaced, " "), ""), " ")
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,9 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pieces = pack_documents(_texts(spark, data_dir), default_tokenizer_file(), window=1024)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:

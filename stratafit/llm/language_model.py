@@ -121,7 +121,7 @@ def fit_language_model(
 
 
 def score_fluency(docs: DataFrame, model: KneserNey) -> DataFrame:
-    """Add the model's ``score`` of each whole ``text``, a log10 probability, and its ``perplexity``.
+    """Add the ``score`` of each whole ``text``, a log10 probability, and its ``perplexity``.
 
     Also adds ``n_tokens``, ``n_known`` for those seen in training, and ``base_score`` under unigram
     counts raised by one half. Every row is scored on its own, without a shuffle, and a null text

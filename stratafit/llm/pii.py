@@ -2,8 +2,8 @@
 
 Identifiers that a rule or the caller vouches for are the seeds. The words around identifiers are
 patterns, and patterns and identifiers form a graph. A pattern is as reliable as the identifiers it
-occurs with, and an identifier as its best pattern, so confidence spreads over the graph step by step
-(Brin, 1998; Agichtein and Gravano, 2000). If "call me at" keeps preceding telephone numbers, it then
+occurs with, and an identifier as its best pattern, so confidence spreads over the graph in steps
+(Brin, 1998; Agichtein and Gravano, 2000). If "call me at" keeps preceding telephone numbers, it
 also reveals those that lack a country code, and these reveal further patterns.
 """
 
@@ -70,9 +70,9 @@ def find_personal_data(
         .agg(F.sort_array(F.collect_set(F.struct("kind", "start", "end"))).alias("learned_spans"))
     )
     by_rules = rule_spans(F.coalesce("text", F.lit("")))
-    return with_facts(docs, learned, document_keys()).withColumns(
-        {"rule_spans": by_rules, "learned_spans": F.coalesce("learned_spans", F.array().cast(SPANS))}
-    )
+    by_patterns = F.coalesce("learned_spans", F.array().cast(SPANS))
+    marked = with_facts(docs, learned, document_keys())
+    return marked.withColumns({"rule_spans": by_rules, "learned_spans": by_patterns})
 
 
 def all_spans() -> Column:
@@ -100,7 +100,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     """Each possible identifier: its span and ``value``, its ``patterns`` and its ``rule_kind``."""
     keys = [key.alias(name) for name, key in document_keys().items()]
     texts = docs.where(F.col("text").rlike("[0-9@]")).select(*keys, "text")
-    found = texts.select(*document_keys(), F.inline_outer(regex_matches(F.col("text"), _IDENTIFIER)))
+    matches = regex_matches(F.col("text"), _IDENTIFIER)
+    found = texts.select(*document_keys(), F.inline_outer(matches))
     return found.where(F.length("value") >= MIN_IDENTIFIER_CHARS).select(
         *document_keys(),
         "start",

@@ -1,7 +1,4 @@
-"""Column expressions for spans of text: code points from ``start`` to before ``end``.
-
-All take near-linear time, however many spans a text has.
-"""
+"""Column expressions for spans of text: code points from ``start`` to before ``end``."""
 
 from __future__ import annotations
 
@@ -22,7 +19,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def reach_back(totals: Column, power: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), power)
         return F.transform(
-            totals, lambda x, i: F.when(i >= reach, combine(F.get(totals, i - reach), x)).otherwise(x)
+            totals,
+            lambda x, i: F.when(i >= reach, combine(F.get(totals, i - reach), x)).otherwise(x),
         )
 
     def scan(array: Column) -> Column:

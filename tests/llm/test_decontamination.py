@@ -60,7 +60,8 @@ def test_matches_are_true_and_reach_the_recall():
 def test_odd_rows_against_a_benchmark_in_several_shards(spark):
     rng = random.Random(1)
     first, second, long = prose(rng, 20), prose(rng, 40), prose(rng, 50_000)
-    items = [(1, " ".join(first))] * 2 + [(None, " ".join(second)), (3, None), (4, "?!"), (5, "zzz")]
+    items = [(1, " ".join(first))] * 2 + [(None, " ".join(second))]
+    items += [(3, None), (4, "?!"), (5, "zzz")]
     expected = {
         ",\n".join(first).upper(): [(1, 0, 0, 20)],
         " ".join(long + first + first + second[:-2]): [

@@ -6,7 +6,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stratafit.llm.language import CrossParser, LanguageIdentifier, fit_languages, identify_languages
+from stratafit.llm.language import (
+    CrossParser,
+    LanguageIdentifier,
+    fit_languages,
+    identify_languages,
+)
 from tests.llm.corpora import assert_extras_pass, table
 
 SYLLABLES = {"aa": "ka lo mi ne su", "bb": "ak ol im en us", "cc": "жи ла то ру не"}
@@ -35,7 +40,8 @@ def test_phrases_are_the_greedy_longest_matches(reference, parsed):
         if parsed[starts[-1] : end + 1] not in reference:
             starts.append(end)
     block = np.frombuffer(parsed.encode(), np.uint8)[:, None]
-    assert np.flatnonzero(CrossParser.of(reference.encode()).phrase_starts(block)).tolist() == starts
+    parser = CrossParser.of(reference.encode())
+    assert np.flatnonzero(parser.phrase_starts(block)).tolist() == starts
 
 
 def test_held_out_texts_get_their_language_however_rare_it_was(spark, identifier):

@@ -18,7 +18,8 @@ def chained(rng, n_words):
     """A text in which a word hints at the next, and a few words are far commoner than the rest."""
     places = [0]
     for _ in range(n_words):
-        places.append(rng.choice([places[-1] * 7 + 1, int(rng.paretovariate(0.4))]) % len(VOCABULARY))
+        hinted, common = places[-1] * 7 + 1, int(rng.paretovariate(0.4))
+        places.append(rng.choice([hinted, common]) % len(VOCABULARY))
     return " ".join(VOCABULARY[place] for place in places[1:])
 
 

@@ -1,6 +1,6 @@
 import os
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +41,8 @@ def test_pieces_restore_every_document_and_fill_their_sequences(spark):
 
     documents, sequences = defaultdict(list), defaultdict(bytes)
     for piece in sorted(pieces, key=lambda piece: piece.start):
-        assert piece.start == len(documents[piece.doc_id]) and 4 * piece.length == len(piece.ids) > 0
+        assert piece.start == len(documents[piece.doc_id])
+        assert 4 * piece.length == len(piece.ids) > 0
         documents[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     assert documents == {n: [*tokenizer.encode(text or "").ids, 0] for n, text in rows}
     for piece in sorted(pieces, key=lambda piece: piece.offset):

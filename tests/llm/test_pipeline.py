@@ -21,9 +21,10 @@ def corpus_dir(spark, tmp_path_factory):
     words |= {201: words[1], 202: edited(rng, words[1], 1), LEAK: prose(rng, 50) + item}
     texts = {n: " ".join(own) for n, own in words.items()} | {PRIVATE: "Ask ann@mail.example now"}
     rows = [*texts.items(), (2, texts[2]), (None, "no id"), *enumerate(ODD_TEXTS, 300)]
+    labels = [(n, int(n in TOXIC)) for n in range(150)]
     tables = {
         "documents": table(spark, [(n, text, None, None, -1) for n, text in rows], DOCUMENTS),
-        "labels": table(spark, [(n, int(n in TOXIC)) for n in range(150)], "doc_id long, toxic int"),
+        "labels": table(spark, labels, "doc_id long, toxic int"),
         "benchmark": table(spark, [(1, " ".join(item))], "item_id long, text string"),
     }
     for name, content in tables.items():

@@ -92,12 +92,10 @@ def test_each_revisit_finds_the_latest_earlier_response_of_a_much_fetched_url(sp
     ]
     responses, revisits = fetches[:100], fetches[100:]
     records = [record(*x, payload=b"") for x in responses * 2] + [record(*x) for x in revisits]
-    expected = {
-        name: max([(t, n) for n, u, t in responses if u == url and t < minute], default=(0, None))[1]
-        for name, url, minute in revisits
-    }
-    rows = resolve(spark, records)
-    assert len(rows) == 500 and {row.record_id: row.original_id for row in rows} == expected
+    rows = sorted(resolve(spark, records))
+    for row, (_, url, minute) in zip(rows, revisits, strict=True):
+        earlier = [(at, name) for name, fetched, at in responses if fetched == url and at < minute]
+        assert row.original_id == max(earlier, default=(0, None))[1]
 
 
 def test_an_empty_crawl_has_no_revisits(spark):
