@@ -232,7 +232,7 @@ def with_stage_samples(
 ) -> Resampling:
     """Add to the ``roles`` of a single split one for each stage of a fit, after that split's own.
 
-    Stage n fits the first ``percent`` of the fit rows, rounded down, in the draw order ``stage<n>``.
+    Stage n fits the first ``percent`` of the fit rows, rounded down, in draw order ``stage<n>``.
     """
     order = f"concat('{seed}:stage', stage, ':', text_id)"
     draws = F.expr(f"transform(sequence(1, {n_stages}), stage -> md5({order}))")

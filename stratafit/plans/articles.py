@@ -138,8 +138,8 @@ def prepared_rows(spark: SparkSession, data_dir: str, tasks: Sequence[str] = TAS
 
 def load_examples(spark: SparkSession, data_dir: str, tasks: Sequence[str] = TASKS) -> DataFrame:
     """The :func:`stored_examples` of the articles, or those that a study left in the folder."""
-    if is_committed(spark, f"{data_dir}/{PREPARED_EXAMPLES}"):
-        return spark.read.parquet(f"{data_dir}/{PREPARED_EXAMPLES}").where(F.col("task").isin(*tasks))
+    if is_committed(spark, path := f"{data_dir}/{PREPARED_EXAMPLES}"):
+        return spark.read.parquet(path).where(F.col("task").isin(*tasks))
     return stored_examples(prepared_rows(spark, data_dir, tasks))
 
 

@@ -48,7 +48,7 @@ class VersionedTable:
     """Rows stored as ``path/version=N/whole=W/part=P``, where ``part`` follows from a row's key.
 
     A change is appended as a delta to the parts it touches, so it writes in proportion to itself.
-    Only a part that has ``max_deltas`` is written whole again. Readers apply ``merge``, which leaves
+    Only a part with ``max_deltas`` is written whole again. Readers apply ``merge``, which leaves
     one row per key, to each part's last whole version and the deltas after it. They take committed
     versions only, and so see all of a change or none of it. A stream numbers versions by its batch
     ids, so that a replayed batch is not applied twice.

@@ -29,8 +29,8 @@ def stream_ingest_articles(
     output_dir = output_dir or fresh_folder(spark, "stream_ingest_articles")
     files = read_stream(spark, data_dir, "article_files", pace)
     schema = _versions(deliveries.check_lines(files)).schema
-    part = hash_part("text_id", n_parts)
-    table = VersionedTable(spark, f"{output_dir}/articles", schema, part, deliveries.latest_versions)
+    path, part = f"{output_dir}/articles", hash_part("text_id", n_parts)
+    table = VersionedTable(spark, path, schema, part, deliveries.latest_versions)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch)

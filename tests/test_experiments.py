@@ -162,7 +162,8 @@ def test_svm_scores_follow_the_curve_of_the_out_of_fold_margins(spark, small_dir
         bend = design.T * chances * (1 - chances) @ design
         curve += 0.2 * np.linalg.solve(bend, design.T @ (soft - chances))
     scores = run("svm_holdout_scores").query("task == 'subjectivity'")
-    assert scores.score.tolist() == pytest.approx(sigmoid(np.polyval(curve, scores.margin)), abs=1e-4)
+    expected = sigmoid(np.polyval(curve, scores.margin))
+    assert scores.score.tolist() == pytest.approx(expected, abs=1e-4)
 
 
 def test_radial_machines_take_gamma_from_each_folds_own_rows(spark, small_dir, subjectivity):
@@ -204,12 +205,14 @@ def test_the_boosted_nodes_can_be_recounted_stage_by_stage(run, sample):
 
 
 @pytest.mark.jobs("mlp_fit", "mlp_holdout_scores")
-def test_the_stored_final_network_scores_as_it_was_trained(spark, small_dir, run, outputs, tmp_path):
+def test_the_final_network_is_stored_as_it_was_trained(spark, small_dir, run, outputs, tmp_path):
     curve = run("mlp_fit").sort_values("epoch")
     assert curve.epoch.tolist() == list(range(1, len(curve) + 1)) and curve.weights.count() == 1
-    assert (curve.loss.cummin().shift() - curve.loss >= 1e-4).tolist()[-31:] == [True] + [False] * 30
+    gains = curve.loss.cummin().shift() - curve.loss
+    assert (gains >= 1e-4).tolist()[-31:] == [True] + [False] * 30
     shutil.copytree(outputs / "mlp_fit/networks", tmp_path / "networks.parquet")
-    spark.read.parquet(f"{small_dir}/articles.parquet").write.parquet(f"{tmp_path}/articles.parquet")
+    articles = spark.read.parquet(f"{small_dir}/articles.parquet")
+    articles.write.parquet(f"{tmp_path}/articles.parquet")
     stored = JOBS["stored_network_predict"](spark, str(tmp_path)).toPandas()
     both = run("mlp_holdout_scores").query("task == 'complexity'").merge(stored, on="text_id")
     assert curve.holdout_auc.iloc[-1] == pytest.approx(pairwise_auc(both.target, both.score_y))
@@ -226,7 +229,7 @@ def test_the_study_fits_the_models_of_each_familys_own_job(run, outputs):
 
 
 @pytest.mark.jobs("score_delivered_articles")
-def test_deliveries_are_scored_from_the_saved_models_alone(spark, small_dir, run, outputs, tmp_path):
+def test_deliveries_are_scored_from_saved_models_alone(spark, small_dir, run, outputs, tmp_path):
     job, key = "score_delivered_articles", ["task", "family", "text_id"]
     scores = run(job).sort_values(key, ignore_index=True)
     delivered = run_sql(LATEST_DELIVERED_ARTICLES, small_dir).to_pandas()
@@ -282,7 +285,8 @@ def test_optimisers_write_weights_that_reproduce_their_figures(
 def test_more_restarts_never_hurt(run, outputs, subjectivity):
     runs = run("network_hill_climb_restarts").sort_values("restarts")
     times = pd.read_parquet(outputs / "network_hill_climb_restarts/runs").sort_values("restarts")
-    assert times.run_time.is_monotonic_increasing and times.run_time.min() > times.run_time.max() / 99
+    assert times.run_time.is_monotonic_increasing
+    assert times.run_time.min() > times.run_time.max() / 99
     assert runs.loss.is_monotonic_decreasing and (runs.loss < runs.start_loss).all()
     for row in runs.itertuples():
         expected = loss_and_accuracy(subjectivity, row.weights)
@@ -292,7 +296,8 @@ def test_more_restarts_never_hurt(run, outputs, subjectivity):
 @pytest.mark.jobs("network_gradient_descent")
 def test_descended_networks_are_stored_like_the_originals(spark, run, outputs, subjectivity):
     curves = run("network_gradient_descent").sort_values("iteration").groupby("network_id")
-    for network in load_networks(spark.read.parquet(f"{outputs}/network_gradient_descent/networks")):
+    stored = spark.read.parquet(f"{outputs}/network_gradient_descent/networks")
+    for network in load_networks(stored):
         features = np.stack(subjectivity.features)
         features[:, -3] = (subjectivity.totalwordscount - network.word_center) / network.word_spread
         rows = subjectivity.assign(features=list(features))
