@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
 import tempfile
 import uuid
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MANY_OBJECTS = 50_000
 _SCOPED_TABLES: ContextVar[list[ScratchTable]] = ContextVar("scoped_tables")
 
 
@@ -134,6 +136,17 @@ class _WithCode:
         return pickle.loads, (cloudpickle.dumps(self.value),)
 
 
+def expect_many_tasks() -> None:
+    """Call this in a short task that is run many times.
+
+    A Python worker collects all its garbage after every task, and walking the objects of the
+    libraries it has imported takes longer than such a task. This sets them aside, once.
+    """
+    if len(gc.get_objects()) > _MANY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 

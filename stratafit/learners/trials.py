@@ -28,9 +28,11 @@ from stratafit.sources.schemas import to_ddl
 Setting = TypeVar("Setting")
 
 BLOCK_ROWS = 4096
-LEAST_ROWS_PER_CORE = 400
 EXAMPLE_BYTES = 512
 
+# A core is worth using for this many rows, each counted once for every split of its task.
+LEAST_USES_PER_CORE = 2000
+
 SCORES_SCHEMA = "trial int, tested boolean, text_id bigint, label int, score double"
 
 
@@ -119,7 +121,9 @@ def example_blocks(
     if not with_tests:
         unfitted = [task for task, n_fit in resampling.fit_sizes.items() if not n_fit]
         rows = rows.where(_is_fitted() | F.col("task").isin(unfitted))
-    width = partitions_for(rows.sparkSession, resampling.n_rows, row_bytes, LEAST_ROWS_PER_CORE)
+    n_tasks, n_splits = len(resampling.fit_sizes), max(len(resampling.splits), 1)
+    least_rows = 1 + LEAST_USES_PER_CORE * n_tasks // n_splits
+    width = partitions_for(rows.sparkSession, resampling.n_rows, row_bytes, least_rows)
     return Blocks(rows, Examples.from_batch, width, ["task", "text_id"])
 
 

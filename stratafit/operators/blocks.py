@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
-from stratafit.execution import ScratchTable, cores
+from stratafit.execution import ScratchTable, cores, expect_many_tasks
 
 Block = TypeVar("Block")
 Sums = Mapping[Hashable, np.ndarray]
@@ -140,6 +140,7 @@ class Blocks(Generic[Block]):
 
 def _adder(measure: Callable, emit: Callable[[Sums], pa.RecordBatch]) -> Callable:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expect_many_tasks()
         yield emit(_added(map(measure, _loaded(batches))))
 
     return add

@@ -70,7 +70,7 @@ def final_trials(
         for split in samples.splits
         if (split.task, split.labels["sample_percent"]) == (model.task, model.sample_percent)
     ]
-    return samples, trials
+    return replace(samples, splits=[trial.split for trial in trials]), trials
 
 
 def final_samples(examples: DataFrame, models: Sequence[FinalModel]) -> DataFrame:
