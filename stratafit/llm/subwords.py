@@ -12,7 +12,7 @@ from stratafit.functions.arrays import slices
 from stratafit.llm import ragged
 from stratafit.llm.words import SPACE, WITHOUT_PUNCTUATION, Words, span_hashes
 
-SUBWORD_BYTES = (4, 5, 6)
+SUBWORD_BYTES = (4, 6, 8)
 N_BUCKETS = 1 << 21
 
 _WORDS_AT_ONCE = 20_000
