@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import gc
 import pickle
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -24,7 +26,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MANY_OBJECTS = 50_000
-_SCOPED_TABLES: ContextVar[list[ScratchTable]] = ContextVar("scoped_tables")
+_CLEANUPS: ContextVar[list[Callable[[], None]]] = ContextVar("cleanups")
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -36,7 +38,8 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it gets a temporary folder, which
+    goes when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -44,6 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="stratafit-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -59,13 +63,16 @@ class ScratchTable:
     """Rows computed once into a Parquet table, in a new folder within the shared one.
 
     That cuts their lineage in a way that survives lost executors. Later scans prune the table's
-    columns, and the planner knows its size.
+    columns, and the planner knows its size. The table goes with its :func:`scratch_scope`, or at
+    the latest when the application ends.
     """
 
     def __init__(self, rows: DataFrame, options: Mapping[str, object] | None = None) -> None:
         self._spark, self._path = rows.sparkSession, fresh_folder(rows.sparkSession, "scratch")
-        _SCOPED_TABLES.get([]).append(self)
+        _CLEANUPS.get([]).append(self.remove)
         rows.write.options(**(options or {})).parquet(self._path)
+        file_system, path = hadoop_path(self._spark, self._path)
+        file_system.deleteOnExit(path)
         self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
 
     def n_bytes(self) -> int:
@@ -79,15 +86,15 @@ class ScratchTable:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch tables that a ``with`` block makes. Write its results before it ends."""
-    made: list[ScratchTable] = []
-    token = _SCOPED_TABLES.set(made)
+    """Release the scratch tables and broadcasts of a ``with`` block. Write its results in it."""
+    cleanups: list[Callable[[], None]] = []
+    token = _CLEANUPS.set(cleanups)
     try:
         yield
     finally:
-        _SCOPED_TABLES.reset(token)
-        for table in made:
-            table.remove()
+        _CLEANUPS.reset(token)
+        for clean_up in cleanups:
+            clean_up()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -112,14 +119,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast a model-sized value with its classes' code, for as long as a plan refers to it."""
-    return spark.sparkContext.broadcast(_WithCode(value))
+    """Broadcast a model-sized value with its classes' code, for a plan that is run later."""
+    handle = spark.sparkContext.broadcast(_WithCode(value))
+    _CLEANUPS.get([]).append(handle.destroy)
+    return handle
 
 
 @contextmanager
 def shared(spark: SparkSession, value: object) -> Iterator[Broadcast]:
     """A :func:`broadcast` that lasts for the length of a ``with`` block."""
-    handle = broadcast(spark, value)
+    handle = spark.sparkContext.broadcast(_WithCode(value))
     try:
         yield handle
     finally:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from stratafit.session import RECOMMENDED_SETTINGS
 from stratafit.sources.schemas import TABLES, to_ddl
 
 
@@ -30,6 +31,13 @@ def read_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> Data
     return reader.option("maxBytesPerTrigger", pace.bytes_per_batch).parquet(pattern)
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Choose RocksDB for state that outgrows the heap, unless the session has chosen a store."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, RECOMMENDED_SETTINGS[setting])
+
+
 def run_stream(writer: DataStreamWriter, output_dir: str, pace: Pace) -> None:
     """Run a query from the progress saved under ``output_dir``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

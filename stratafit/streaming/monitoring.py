@@ -9,7 +9,7 @@ from stratafit.execution import fresh_folder
 from stratafit.operators import logs
 from stratafit.operators.metrics import CONFUSION_CELLS, confusion_counts, usable_scores
 from stratafit.sources.versioned import DEFAULT_PARTS, VersionedTable, hash_part
-from stratafit.streaming.files import Pace, read_stream, run_stream
+from stratafit.streaming.files import Pace, keep_state_on_disk, read_stream, run_stream
 
 _MODEL_AND_DAY = ["model_id", "score_date"]
 
@@ -35,6 +35,7 @@ def stream_daily_confusion(
     def add(batch: DataFrame, batch_id: int) -> None:
         table.upsert(_count_days(batch), batch_id)
 
+    keep_state_on_disk(spark)
     run_stream(scores.writeStream.foreachBatch(add), output_dir, pace)
     return table.read()
 
