@@ -12,6 +12,7 @@ parcel, at four or five bytes per n-gram.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -85,7 +86,7 @@ def _run(job: DataFrame) -> None:
     job.write.format("noop").mode("overwrite").save()
 
 
-def _reduce(parcels: DataFrame, store: HashStore, reducer: _WordReducer | _GramReducer) -> DataFrame:
+def _reduce(parcels: DataFrame, store: HashStore, reducer: _Reducer) -> DataFrame:
     """Give each shard's records to ``reducer``, even if it has none, and pass its parcels on."""
     schema = arrow_schema(_PARCELS)
 
@@ -136,19 +137,22 @@ class _GramReducer:
         suffixes[:shorter], suffixes[shorter] = records[1:length], counts > 0
         contexts[:shorter] = records[:shorter]
         contexts[shorter + 1 :] = counts, counts == 1, counts == 2, counts > 2
-        return _pack(*_summed(row_hashes(sent[:shorter]), sent, shorter), self.store)
+        return _pack(row_hashes(sent[:shorter]), sent, shorter, self.store)
+
+
+_Reducer = _WordReducer | _GramReducer
 
 
 def _word_parcels(rows: pa.RecordBatch, store: HashStore) -> Columns:
     keys, counts = np.unique(Words.of(rows["text"], LOWER_CASE).hashes(), return_counts=True)
-    return _pack(keys, np.stack([keys.view(np.int64), counts]), store)
+    return _pack(keys, np.stack([keys.view(np.int64), counts]), 1, store)
 
 
 def _gram_parcels(rows: pa.RecordBatch, store: HashStore, order: int) -> Columns:
     tokens = Tokens.of(rows["text"], store, order)
     grams = [tokens.ids[tokens.predicted - back] for back in reversed(range(order))]
     records = np.stack([*grams, np.ones_like(tokens.predicted)])
-    return _pack(*_summed(row_hashes(records[:order]), records, order), store)
+    return _pack(row_hashes(records[:order]), records, order, store)
 
 
 def _summed(keys: np.ndarray, records: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,24 +161,35 @@ def _summed(keys: np.ndarray, records: np.ndarray, n_ids: int) -> tuple[np.ndarr
     starts = ragged.run_starts(keys[order])
     firsts, ends = order[starts], np.append(starts, len(keys))[1:] - 1
     summed = np.empty((len(records), len(starts)), np.int64)
-    for number, values in enumerate(records):
-        is_id = number < n_ids
-        summed[number] = values[firsts] if is_id else np.diff(values[order].cumsum()[ends], prepend=0)
+    summed[:n_ids] = records[:n_ids].take(firsts, axis=1)
+    for sums, values in zip(summed[n_ids:], records[n_ids:]):
+        sums[:] = np.diff(values[order].cumsum()[ends], prepend=0)
     return keys[firsts], summed
 
 
-def _pack(keys: np.ndarray, records: np.ndarray, store: HashStore) -> Columns:
-    """A parcel per shard. Each byte of a field that is in use makes a plane, which is compressed."""
+def _pack(keys: np.ndarray, records: np.ndarray, n_ids: int, store: HashStore) -> Columns:
+    """Sum the records by key, and make a parcel for each shard.
+
+    Every byte of a field that is in use makes a plane, which is compressed. To that end, records
+    are ordered by their sums and first id, and that id is stored as its change from the one before.
+    """
+    keys, records = _summed(keys, records, n_ids)
+    shards = store.shards_of(keys).view(np.int64)
+    sums = (row_hashes(np.minimum(records[n_ids : n_ids + 2], 3)) >> 56).view(np.int64)
+    order = np.argsort(shards << 36 | sums << 28 | records[0] % (1 << 28))
+    for values in (shards, *records):
+        values[:] = values[order]
+    records[0, 1:] ^= records[0, :-1] * (shards[1:] == shards[:-1])
     widths = bytes(-(-int(x.view(np.uint64).max(initial=0)).bit_length() // 8) for x in records)
-    planes = np.concatenate([_bytes_of(values)[:width] for values, width in zip(records, widths)])
-    shards = dict(ragged.positions_by_value(store.shards_of(keys)))
+    planes = [plane.copy() for x, width in zip(records, widths) for plane in _bytes_of(x)[:width]]
+    bounds = np.append(ragged.run_starts(shards), len(shards))
     return {
-        "shard": list(shards),
-        "size": [len(places) for places in shards.values()],
-        "widths": [widths] * len(shards),
+        "shard": shards[bounds[:-1]],
+        "size": np.diff(bounds),
+        "widths": [widths] * (len(bounds) - 1),
         "planes": [
-            b"".join(pa.compress(plane[places], "zstd", asbytes=True) for plane in planes)
-            for places in shards.values()
+            b"".join(pa.compress(plane[start:end], "zstd", asbytes=True) for plane in planes)
+            for start, end in pairwise(bounds)
         ],
     }
 
@@ -187,9 +202,11 @@ def _unpack(parcels: pa.Table, n_fields: int) -> np.ndarray:
         size, widths = parcel["size"], parcel["widths"]
         raw = pa.decompress(parcel["planes"], size * sum(widths), "zstd")
         planes = iter(np.frombuffer(raw, np.uint8).reshape(-1, size))
-        for values, width in zip(records, widths):
-            for plane in _bytes_of(values[start : start + size])[:width]:
+        own = records[:, start : start + size]
+        for values, width in zip(own, widths):
+            for plane in _bytes_of(values)[:width]:
                 plane[:] = next(planes)
+        np.bitwise_xor.accumulate(own[0], out=own[0])
     return records
 
 
