@@ -46,11 +46,12 @@ class Shard(NamedTuple):
     def of(cls, sorted_keys: np.ndarray, values: np.ndarray) -> Shard:
         sizes = np.bincount((sorted_keys >> 48).view(np.int64), minlength=_N_BUCKETS)
         codes, examples = ragged.factorize(row_hashes(values))
+        distinct = np.pad(values[:, examples], ((0, 0), (1, 0)))
         return cls(
             ragged.offsets_of(sizes).astype(np.min_scalar_type(len(sorted_keys))),
             (sorted_keys >> 16).astype(np.uint32),
             (codes + 1).astype(np.min_scalar_type(len(examples))),
-            np.pad(values[:, examples], ((0, 0), (1, 0))),
+            distinct.astype(np.min_scalar_type(distinct.max())),
         )
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:

@@ -141,7 +141,7 @@ def _tally(spark: SparkSession, store: HashStore, tables: list[str]) -> list[lis
 
     def tally(table: str, number: int) -> list[int]:
         shard = store.shard(table, number)
-        counts = shard.values[-1 if table == WORDS else 0]
+        counts = shard.values[-1 if table == WORDS else 0].astype(np.int64)
         uses = np.bincount(shard.codes, minlength=len(counts))
         return [uses @ counts, *(uses[np.minimum(counts, 5) == n].sum() for n in range(1, 6))]
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stratafit.llm import ragged
 from stratafit.llm.frames import Columns, arrow_schema, map_text_chunks
 from stratafit.llm.hash_arrays import HashStore, Shard, row_hashes
-from stratafit.llm.words import CHUNK_BYTES, LOWER_CASE, Words
+from stratafit.llm.words import CHUNK_BYTES, LOWER_CASE, Words, chunks
 
 # The ids that no word has.
 UNKNOWN, BEGIN, END, FIRST_WORD = range(4)
@@ -36,6 +36,9 @@ N_CONTEXT_FIELDS = 4
 
 TEXT_BYTES = 4 * CHUNK_BYTES
 
+# Words repeat far more than n-grams do, so it pays to sum them over more text before the shuffle.
+_WORD_COUNT_BYTES = 8 * TEXT_BYTES
+
 _PARCELS = "shard long, size long, widths binary, planes binary"
 
 
@@ -72,7 +75,9 @@ class Tokens:
 
 def count_ngrams(texts: DataFrame, store: HashStore, order: int) -> None:
     """Write the table of words, and one of n-grams for each length up to ``order``."""
-    words = map_text_chunks(texts, lambda rows: _word_parcels(rows, store), _PARCELS, TEXT_BYTES)
+    words = map_text_chunks(
+        texts, lambda rows: _word_parcels(rows, store), _PARCELS, _WORD_COUNT_BYTES
+    )
     _run(_reduce(words, store, _WordReducer(store)))
     parcels = map_text_chunks(
         texts, lambda rows: _gram_parcels(rows, store, order), _PARCELS, TEXT_BYTES
@@ -144,7 +149,8 @@ _Reducer = _WordReducer | _GramReducer
 
 
 def _word_parcels(rows: pa.RecordBatch, store: HashStore) -> Columns:
-    keys, counts = np.unique(Words.of(rows["text"], LOWER_CASE).hashes(), return_counts=True)
+    hashes = [Words.of(rows["text"][chunk], LOWER_CASE).hashes() for chunk in chunks(rows["text"])]
+    keys, counts = np.unique(np.concatenate(hashes), return_counts=True)
     return _pack(keys, np.stack([keys.view(np.int64), counts]), 1, store)
 
 
