@@ -22,9 +22,10 @@ def parse_records(records: DataFrame) -> DataFrame:
     Headers are an array of ``name`` in lower case and ``value``. What a record lacks, or holds in
     a damaged form, is null.
     """
-    # Latin-1 maps bytes to characters one to one, so any payload survives the way there and back.
-    parts = F.split(F.decode("record", "ISO-8859-1"), _BLANK_LINE, 3)
-    split = records.select("record", F.slice(parts, 1, 2).alias("heads"))
+    # Only the two heads are decoded, as Latin-1, which has one character for every byte.
+    front = F.substring_index(F.col("record").cast("string"), _BLANK_LINE, 2).cast("binary")
+    heads = F.split(F.decode(front, "ISO-8859-1"), _BLANK_LINE)
+    split = records.select("record", heads.alias("heads"))
     warc_head, http_head = F.get("heads", 0), F.get("heads", 1)
     fields = split.select(
         "record",
