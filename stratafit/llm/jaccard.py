@@ -10,8 +10,10 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -29,7 +31,7 @@ from stratafit.llm.frames import (
     whole_row,
     with_text_results,
 )
-from stratafit.llm.linking import link_blocks, with_groups
+from stratafit.llm.linking import PairFinder, connect_blocks, link_blocks, with_groups
 from stratafit.llm.signature_tree import common_bits, shared_token_bitmaps, similar_pairs
 from stratafit.llm.words import LOWER_CASE, Words, run_hashes
 from stratafit.operators.joins import join_lookup
@@ -92,6 +94,25 @@ def jaccard_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFr
     whose component is null. Repeated rows link with each other, and links continue through rows
     that share an id. Other columns are ignored, and an empty table gives an empty result.
     """
+    return _groups(docs, join, link_blocks, partial(_new_pairs, join))
+
+
+def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+    """The rows of ``docs`` that link with nothing, and one with the smallest id of each group.
+
+    The groups are those of :func:`jaccard_groups`. As links need no counting here, near copies
+    that are already known to be connected are not compared with each other.
+    """
+    linked = _groups(docs, join, connect_blocks, partial(_pairs, join)).where("n_links > 0")
+    groups = linked.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    judged = join_lookup(docs.select(whole_row(), "doc_id"), groups, ["doc_id"], "left")
+    heads = judged.where("doc_id = component_id").dropDuplicates(["doc_id"])
+    return judged.where("component_id IS NULL").unionByName(heads).select("row.*")
+
+
+def _groups(
+    docs: DataFrame, join: JaccardJoin, link: Callable[..., DataFrame], find_pairs: PairFinder
+) -> DataFrame:
     keys = [key.alias(name) for name, key in document_keys().items()]
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), *keys, "text")
     sketches = materialize(_sketches(texts, join))
@@ -102,21 +123,12 @@ def jaccard_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFr
     )
     members = materialize(_members(texts, _blocks(sketches, classes), join))
     weight = F.greatest("n_shingles", F.lit(256))
-    links = link_blocks(members, lambda met: _pairs(met, join), weight, join.lane_shingles)
+    links = link(members, find_pairs, weight, join.lane_shingles)
     return with_groups(sketches.select("id", "digest", "n_shingles"), classes, links).select(
         F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """The rows of ``docs`` that link with nothing, and one with the smallest id of each group."""
-    linked = jaccard_groups(docs, join).where("n_links > 0")
-    groups = linked.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
-    judged = join_lookup(docs.select(whole_row(), "doc_id"), groups, ["doc_id"], "left")
-    heads = judged.where("doc_id = component_id").dropDuplicates(["doc_id"])
-    return judged.where("component_id IS NULL").unionByName(heads).select("row.*")
-
-
 def _boilerplate(texts: DataFrame, join: JaccardJoin) -> np.ndarray:
     """Short hashes of the commonest shingles in a sample, to be kept out of prefixes if possible.
 
@@ -196,9 +208,13 @@ def _members(texts: DataFrame, blocks: DataFrame, join: JaccardJoin) -> DataFram
     )
 
 
-def _pairs(met: pa.Table, join: JaccardJoin) -> tuple[np.ndarray, np.ndarray]:
+def _pairs(join: JaccardJoin, met: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return similar_pairs(*ragged.from_lists(met["shingles"]), join.fraction)
+
+
+def _new_pairs(join: JaccardJoin, met: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The similar pairs among some members of a block, but for those of an earlier block."""
-    left, right = similar_pairs(*ragged.from_lists(met["shingles"]), join.fraction)
+    left, right = _pairs(join, met)
     earlier = shared_token_bitmaps(*ragged.from_lists(met["earlier"]))
     is_new = common_bits(earlier, left, right) == 0
     return left[is_new], right[is_new]

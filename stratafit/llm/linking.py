@@ -33,27 +33,33 @@ def link_blocks(
     of one meeting, and must report each pair in one block only. A meeting returns one row per
     linked class, with the ``root`` of its group there and the ``n_links`` to rows of other classes.
     """
+    dealt = with_lanes(members, "block", weight, capacity, by="digest")
+    return _meet(dealt, F.expr("sequence(0, n_lanes - 1)"), _across_lanes(find_pairs))
 
-    def link(met: pa.Table) -> pa.Table:
-        left, right = find_pairs(met)
-        lanes, copies, nodes = (met[name].to_numpy() for name in ("lane", "copies", "node"))
-        if met["low"][0] != met["high"][0]:
-            across = lanes[left] != lanes[right]
-            left, right = left[across], right[across]
-        n_links = np.zeros(len(met), np.int64)
-        np.add.at(n_links, left, copies[right])
-        np.add.at(n_links, right, copies[left])
-        roots = _smallest_reachable(nodes, left, right)
-        found = {"digest": met["digest"], "node": nodes, "root": roots, "n_links": n_links}
-        return pa.table(found).filter(n_links > 0)
 
-    return (
-        with_lanes(members, "block", weight, capacity, by="digest")
-        .withColumn("other", F.explode(F.expr("sequence(0, n_lanes - 1)")))
-        .withColumns({"low": F.least("lane", "other"), "high": F.greatest("lane", "other")})
-        .groupBy("block", "low", "high")
-        .applyInArrow(link, _LINKS)
-    )
+def connect_blocks(
+    members: DataFrame, find_pairs: PairFinder, weight: Column, capacity: int
+) -> DataFrame:
+    """Links that give the same groups as :func:`link_blocks`, but no true ``n_links``.
+
+    The lanes of a block first meet along a binary tree, which is linear work and connects most of
+    a large group of near copies. After that only the members outside their block's heaviest group
+    can change a group, so only their lanes meet all others. Pairs may be reported in every block.
+    """
+    dealt = with_lanes(members, "block", weight, capacity, by="digest")
+    relatives = "filter(array(div(lane - 1, 2), 2 * lane + 1, 2 * lane + 2), x -> x < n_lanes)"
+    links, crowded = _meet(dealt, F.expr(relatives), find_pairs), dealt.where("n_lanes > 2")
+    if crowded.isEmpty():
+        return links
+    links = materialize(links)
+    components = connected_components(links.select("node", "root"))
+
+    def rooted(rows: DataFrame) -> DataFrame:
+        joined = join_lookup(rows, components, ["node"], "left")
+        return joined.withColumn("root", F.coalesce("component_id", "node"))
+
+    missed = _meet_outsiders(rooted(crowded), find_pairs, weight, capacity)
+    return rooted(links).select(*links.columns).union(missed)
 
 
 def with_groups(rows: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -73,6 +79,60 @@ def with_groups(rows: DataFrame, classes: DataFrame, links: DataFrame) -> DataFr
     )
 
 
+def _meet_outsiders(
+    members: DataFrame, find_pairs: PairFinder, weight: Column, capacity: int
+) -> DataFrame:
+    """Deal the heaviest ``root`` of each block into inner lanes, which do not meet each other."""
+    groups = members.groupBy("block", "root").agg((F.sum(weight) / capacity).alias("load"))
+    blocks = groups.groupBy("block").agg(
+        F.max(F.struct("load", "root")).alias("heaviest"), F.sum("load").alias("load")
+    )
+    layouts = blocks.selectExpr(
+        "block",
+        "heaviest.root AS inner_root",
+        "ceil(heaviest.load) AS n_inner",
+        "ceil(load - heaviest.load) AS n_outer",
+    )
+    lot, n_inner, n_outer = F.xxhash64("digest"), F.col("n_inner"), F.col("n_outer")
+    is_inner = F.col("root") == F.col("inner_root")
+    lane = F.when(is_inner, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer))
+    n_met = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
+    dealt = join_lookup(members, layouts.where("n_outer > 0"), ["block"]).withColumn("lane", lane)
+    return _meet(dealt, F.sequence(F.lit(0), n_met - 1), _across_lanes(find_pairs))
+
+
+def _meet(dealt: DataFrame, other_lanes: Column, find_pairs: PairFinder) -> DataFrame:
+    """Bring each ``lane`` of a block together with each of its ``other_lanes``, and link them."""
+
+    def link(met: pa.Table) -> pa.Table:
+        left, right = find_pairs(met)
+        copies, nodes = met["copies"].to_numpy(), met["node"].to_numpy()
+        n_links = np.zeros(len(met), np.int64)
+        np.add.at(n_links, left, copies[right])
+        np.add.at(n_links, right, copies[left])
+        roots = _smallest_reachable(nodes, left, right)
+        found = {"digest": met["digest"], "node": nodes, "root": roots, "n_links": n_links}
+        return pa.table(found).filter(n_links > 0)
+
+    return (
+        dealt.withColumn("other", F.explode(other_lanes))
+        .withColumns({"low": F.least("lane", "other"), "high": F.greatest("lane", "other")})
+        .groupBy("block", "low", "high")
+        .applyInArrow(link, _LINKS)
+    )
+
+
+def _across_lanes(find_pairs: PairFinder) -> PairFinder:
+    """Leave the pairs within a lane to the meeting of that lane with itself."""
+
+    def find(met: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        (left, right), lanes = find_pairs(met), met["lane"].to_numpy()
+        is_own = (lanes[left] != lanes[right]) | (met["low"][0] == met["high"][0])
+        return left[is_own], right[is_own]
+
+    return find
+
+
 def _smallest_reachable(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Components within one task, by hooking roots onto smaller ones and shortening the paths."""
     parents = np.arange(len(nodes))
