@@ -1,7 +1,9 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 
 from stratafit.__main__ import build_parser, main
 from stratafit.catalog import JOBS
@@ -56,3 +58,19 @@ def test_the_command_line_lists_and_runs_jobs(spark, odd_dir, tmp_path):
     assert watching.pace == Pace(interval="1 minute")
     main(["canonical_edges", odd_dir, str(tmp_path)])
     assert {path.name for path in tmp_path.iterdir()} == {"edges", "result"}
+
+
+def test_a_scan_holds_one_block_at_a_time_and_leaves_the_session_alone(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+
+    def lengths(batches):
+        return (pa.record_batch({"n": [len(batch)]}) for batch in batches)
+
+    with Blocks(spark.range(40), lambda batch: batch["id"].to_pylist(), 2, ["id"]) as numbers:
+        batches = numbers._one_by_one().mapInArrow(lengths, "n bigint")
+        assert [row.n for row in batches.collect()] == [1] * 40
+        assert "InMemoryTableScan" in batches._jdf.queryExecution().executedPlan().toString()
+        assert numbers.sum(lambda block: {"sum": block}) == {"sum": 780}
+    assert spark.conf.get(setting) == before
+    assert SparkSession.active().conf.get(setting) == before
