@@ -74,3 +74,19 @@ def test_a_scan_holds_one_block_at_a_time_and_leaves_the_session_alone(spark):
         assert numbers.sum(lambda block: {"sum": block}) == {"sum": 780}
     assert spark.conf.get(setting) == before
     assert SparkSession.active().conf.get(setting) == before
+
+
+def test_a_table_of_many_partitions_is_packed_in_long_blocks_even_after_a_lost_cache(spark):
+    def sizes(block):
+        return {"blocks": 1, "rows": len(block)}
+
+    rows = spark.range(0, 900, 1, spark.sparkContext.defaultParallelism + 3)
+    with Blocks(rows, lambda batch: [np.array(batch["id"])], 2, ["id"]) as numbers:
+        assert numbers.sum(sizes) == {"blocks": 2, "rows": 900}
+        spark.catalog.clearCache()
+        assert numbers.sum(sizes) == {"blocks": 2, "rows": 900}
+
+
+def test_a_large_table_gives_every_core_the_same_number_of_partitions(spark):
+    n_cores = spark.sparkContext.defaultParallelism
+    assert blocks.partitions_for(spark, n_cores + 1, blocks.MAX_PARTITION_BYTES, 1) == 2 * n_cores
