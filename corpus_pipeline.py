@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratafit.execution import fresh_folder, scratch_scope
+from stratafit.execution import fresh_folder, limit_batch_bytes, scratch_scope
 from stratafit.llm.decontamination import find_contamination
 from stratafit.llm.frames import whole_row
 from stratafit.llm.jaccard import JaccardJoin, drop_near_duplicates
@@ -32,6 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Texts that are null or empty stay. Like the next three stages, this one returns the columns that
     it is given, whatever their names, and no rows for an empty table.
     """
+    limit_batch_bytes(spark)
     model = fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels"))
     scored = score_toxicity(docs.select(whole_row(), "text"), model)
     return scored.where("predicted = 0 OR coalesce(text, '') = ''").select("row.*")
@@ -42,11 +43,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     It has the smallest id, and stays once even if its row repeats. Rows without words or id stay.
     """
+    limit_batch_bytes(spark)
     return drop_near_duplicates(docs, JaccardJoin(shingle_words=5, threshold=0.8))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Texts that are null or empty stay."""
+    limit_batch_bytes(spark)
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     searched = find_contamination(docs.select(whole_row(), "text"), benchmark)
     return searched.where("NOT contaminated").select("row.*")
@@ -70,6 +73,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is just the end id, and other columns are ignored.
     """
+    limit_batch_bytes(spark)
     pieces = pack_documents(docs, default_tokenizer_file(), window=1024)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

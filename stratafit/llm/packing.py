@@ -16,7 +16,7 @@ from stratafit.llm import ragged
 from stratafit.llm.frames import arrow_schema
 from stratafit.llm.packing_plan import plan_slots
 from stratafit.llm.tokenization import ID_TYPE, TextEncoder
-from stratafit.llm.words import CHUNK_BYTES, chunks, cut_bytes
+from stratafit.llm.words import chunks, cut_bytes
 from stratafit.operators.joins import broadcast_join, join_lookup
 from stratafit.operators.ranking import sum_before
 
@@ -107,7 +107,7 @@ def _cut_into_pieces(docs: DataFrame, encoder: TextEncoder, window: int, end_id:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(window + 1, np.int64)
         for batch in batches:
-            for chunk in chunks(batch["text"], 4 * CHUNK_BYTES):
+            for chunk in chunks(batch["text"]):
                 yield cut(batch[chunk], seen)
 
     return docs.select("doc_id", "text").mapInArrow(run, _PIECE)

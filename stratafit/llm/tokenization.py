@@ -9,15 +9,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from stratafit.functions.arrays import slices
 from stratafit.llm import ragged
-from stratafit.llm.words import SPACE, cut_bytes, flat_bytes
+from stratafit.llm.words import SPACE, cut_bytes, flat_bytes, span_hashes
 
 ID_TYPE = np.dtype("<u4")
 MAX_CACHED_WORDS = 800_000
+MAX_CACHED_BYTES = 32 << 20
 
+_SLOTS_PER_WORD = 3
 _WORDS_PER_CALL = 512
 
 # The first UTF-8 bytes of all white space beyond ASCII.
@@ -28,6 +31,48 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+class WordCache:
+    """The ids of words seen before, in flat arrays of a fixed size. A full cache starts again.
+
+    Words and their ids alternate in one binary column, which begins with the empty word. The slot
+    of a hash points to the last word that had it, so a collision only makes a word unknown again.
+    """
+
+    def __init__(self, n_words: int = MAX_CACHED_WORDS, n_bytes: int = MAX_CACHED_BYTES) -> None:
+        self._slots = np.zeros(_SLOTS_PER_WORD * n_words, np.int32)
+        self._data = np.empty(n_bytes, np.uint8)
+        self._offsets = np.zeros(2 * n_words + 3, np.int64)
+        self._n_cells = 2
+
+    def get(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, or null if it is unknown."""
+        cells = cut_bytes(self._data, self._offsets[: self._n_cells + 1])
+        places = self._slots[self._slot_numbers(words)]
+        is_other = pc.not_equal(cells.take(places), words).to_numpy(False)
+        return cells.take(pa.array(places + 1, mask=is_other))
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        """Remember the words, unless they are too much even for an empty cache."""
+        alternating = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+        data, offsets = flat_bytes(pa.concat_arrays([words, ids]).take(alternating))
+        if not self._has_room(data, offsets):
+            self._slots[:], self._n_cells = 0, 2
+        if self._has_room(data, offsets):
+            first, start = self._n_cells, self._offsets[self._n_cells]
+            self._n_cells += 2 * len(words)
+            self._data[start : start + len(data)] = data
+            self._offsets[first : self._n_cells + 1] = start + offsets
+            self._slots[self._slot_numbers(words)] = np.arange(first, self._n_cells, 2)
+
+    def _has_room(self, data: np.ndarray, offsets: np.ndarray) -> bool:
+        free_bytes = len(self._data) - self._offsets[self._n_cells]
+        return len(data) <= free_bytes and self._n_cells + len(offsets) <= len(self._offsets)
+
+    def _slot_numbers(self, words: pa.Array) -> np.ndarray:
+        data, offsets = flat_bytes(words)
+        return span_hashes(data, offsets[:-1], offsets[1:]) % len(self._slots)
+
+
 class TextEncoder:
     """Gives the ids that ``tokenizers`` gives for a whole text, without added special tokens.
 
@@ -37,7 +82,6 @@ class TextEncoder:
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
-        self.cache: dict[bytes, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str) -> TextEncoder:
@@ -54,35 +98,37 @@ class TextEncoder:
         cuts = np.flatnonzero(is_cut)
         parts = cut_bytes(data, cuts).dictionary_encode()
         encode = self._encode_words if self._splits_at_words else self._encode_texts
-        encoded = pa.array(encode(parts.dictionary.to_numpy(False)), pa.large_binary())
-        ids, id_offsets = flat_bytes(encoded.take(parts.indices))
+        ids, id_offsets = flat_bytes(encode(parts.dictionary).take(parts.indices))
         return ids.view(ID_TYPE), id_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _encode_texts(self, texts: np.ndarray) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(
-            [text.decode() for text in texts], add_special_tokens=False
-        )
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
-        if len(self.cache) > MAX_CACHED_WORDS:
-            self.cache.clear()
-        encoded = list(map(self.cache.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for part in slices(len(missing), _WORDS_PER_CALL):
-            for place, ids in zip(missing[part], self._tokenize_words(words[missing[part]])):
-                encoded[place] = self.cache[words[place]] = ids
-        return encoded
-
-    def _tokenize_words(self, words: np.ndarray) -> list[bytes]:
+    def _encode_texts(self, texts: pa.Array) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(_decoded(texts), add_special_tokens=False)
+        encoded = [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        return pa.array(encoded, pa.large_binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        known = self._cache.get(words)
+        if not known.null_count:
+            return known
+        missing = words.filter(known.is_null())
+        calls = slices(len(missing), _WORDS_PER_CALL)
+        found = pa.concat_arrays([self._tokenize_words(missing[part]) for part in calls])
+        self._cache.add(missing, found)
+        return pc.replace_with_mask(known, known.is_null(), found)
+
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
         """One call serves all words; the bytes that each token covers show where a word ends."""
         [encoding] = self._tokenizer.encode_batch_fast(
-            [[word.decode() for word in words]], is_pretokenized=True, add_special_tokens=False
+            [_decoded(words)], is_pretokenized=True, add_special_tokens=False
         )
         ids = np.array(encoding.ids, ID_TYPE)
         covered = ragged.offsets_of(self._token_bytes[ids])
-        bounds = np.searchsorted(covered, ragged.offsets_of(list(map(len, words))))
-        return cut_bytes(ids.view(np.uint8), bounds * ID_TYPE.itemsize).to_numpy(False).tolist()
+        bounds = np.searchsorted(covered, flat_bytes(words)[1])
+        return cut_bytes(ids.view(np.uint8), bounds * ID_TYPE.itemsize)
+
+    @cached_property
+    def _cache(self) -> WordCache:
+        return WordCache()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -123,3 +169,7 @@ class TextEncoder:
         lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         lengths[list(vocabulary.values())] = list(map(len, vocabulary))
         return lengths
+
+
+def _decoded(values: pa.Array) -> list[str]:
+    return values.cast(pa.large_string()).to_numpy(False).tolist()

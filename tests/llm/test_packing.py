@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from stratafit.llm.packing import assemble_sequences, pack_documents
 from stratafit.llm.packing_plan import filling_combinations, plan_slots, solve_repeats
-from stratafit.llm.tokenization import TextEncoder, default_tokenizer_file
+from stratafit.llm.tokenization import TextEncoder, WordCache, default_tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, prose, table
 
 AWKWARD = [*"aZ9 \n\t\r'.é—😀  　\x1c\x85", "'s", "  ", "\n\n", "<|endoftext|>"]
@@ -32,6 +33,33 @@ def test_cached_words_give_the_ids_of_the_whole_text(both_encoders, texts):
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_an_encoder_does_not_grow_with_the_words_it_has_seen():
+    rng, encoder = random.Random(0), TextEncoder.from_file(default_tokenizer_file())
+    texts = pa.array([" ".join(prose(rng, 500)) for _ in range(100)])
+    encoder.encode(texts[:1])
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        n_bytes_kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_bytes_kept < 100_000
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.text("ab", min_size=1, max_size=6), min_size=1, unique=True)))
+def test_a_crowded_cache_forgets_words_but_never_confuses_them(batches):
+    cache = WordCache(n_words=4, n_bytes=40)
+    for batch in batches:
+        words = pa.array(batch, pa.large_binary())
+        ids = pa.array([2 * word.upper() for word in batch], pa.large_binary())
+        before = cache.get(words).to_pylist()
+        cache.add(words, ids)
+        after = cache.get(words).to_pylist()
+        assert all({*found} <= {own, None} for own, *found in zip(ids.to_pylist(), before, after))
+        assert any(after) == (len(batch) <= 4 and 3 * len("".join(batch)) <= 40)
+
+
 def test_pieces_restore_every_document_and_fill_their_sequences(spark):
     rng, window = random.Random(0), 64
     texts = [" ".join(prose(rng, rng.randrange(40))) for _ in range(400)]

@@ -1,10 +1,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from stratafit.execution import scratch_scope
 from stratafit.llm.tokenization import default_tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, assert_extras_pass, edited, prose, table
 
@@ -12,6 +15,12 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 TOXIC, COPIES, LEAK, PRIVATE = set(range(0, 200, 5)), {201, 202}, 203, 204
 
 
+@pytest.fixture(autouse=True)
+def own_scope():
+    with scratch_scope():
+        yield
+
+
 @pytest.fixture(scope="module")
 def corpus_dir(spark, tmp_path_factory):
     rng, folder = random.Random(0), tmp_path_factory.mktemp("corpus")
@@ -59,6 +68,14 @@ def test_a_run_packs_what_was_kept_and_resumes(spark, corpus_dir, tmp_path, monk
     assert corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).count() == len(pieces)
 
 
+@pytest.mark.parametrize("name", ["toxicity", "near_duplicates", "decontamination", "packing"])
+def test_long_texts_reach_python_in_small_batches(spark, corpus_dir, name):
+    dict(corpus_pipeline.STAGES)[name](spark, table(spark, [], DOCUMENTS), corpus_dir)
+    batch_bytes = F.arrow_udf(lambda texts: pa.repeat(texts.nbytes, len(texts)), "long")
+    texts = spark.range(200, numPartitions=1).selectExpr("rpad(id, 100000, 'x') AS text")
+    assert texts.select(F.max(batch_bytes("text"))).first()[0] < 5_000_000
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_an_empty_table(spark, corpus_dir, name, stage):
     assert stage(spark, table(spark, [], DOCUMENTS), corpus_dir).collect() == []

@@ -10,6 +10,7 @@ from stratafit.catalog import JOBS
 from stratafit.execution import (
     collect_bounded,
     concurrently,
+    limit_batch_bytes,
     materialize,
     scratch_scope,
     shared_folder,
@@ -31,6 +32,18 @@ def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark):
     assert [Path(file.removeprefix("file:")).exists() for file in (older, newer)] == [True, False]
 
 
+def test_a_batch_limit_ends_with_its_scope_and_yields_to_that_of_the_session(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    with scratch_scope():
+        limit_batch_bytes(session, 1000)
+        assert session.conf.get(setting) == "1000"
+    assert session.conf.get(setting, None) is None
+    session.conf.set(setting, "8m")
+    with scratch_scope():
+        limit_batch_bytes(session, 1000)
+    assert session.conf.get(setting) == "8m"
+
+
 def test_a_table_beyond_its_bound_is_refused_rather_than_cut(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="More than 2 rows"):
